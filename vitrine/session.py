@@ -7,6 +7,7 @@ can reach, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,16 +44,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder of the cluster, from ``spark.checkpoint.dir``.
 
     Falls back to the directory set with ``SparkContext.setCheckpointDir``.
-    Raises when neither is set: outputs must never land on a machine-local path.
+    When neither is set, a single-machine ``local`` session gets a fresh scratch
+    folder; any other master raises, since outputs must never land on one
+    machine's local disk.
     """
+    sc = spark.sparkContext
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext._jsc.sc().getCheckpointDir()
-        value = value.get() if value.isDefined() else None
+        current = sc._jsc.sc().getCheckpointDir()
+        value = current.get() if current.isDefined() else None
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(value)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        value = tempfile.mkdtemp(prefix="run-")
+    if sc._jsc.sc().getCheckpointDir().isEmpty():
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
