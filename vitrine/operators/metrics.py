@@ -116,7 +116,7 @@ def window_metrics(decoded: DataFrame, time_col: str = "event_ts", step_seconds:
         utc_format(add_seconds(F.col("window_start"), step_seconds), LABEL_PATTERN).alias("window_end"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("total_events", "product_view", "add_to_cart", "purchase")],
-        F.coalesce(F.col("top")[0]["code"], F.lit("")).alias("top_product"),
+        F.coalesce(F.get(F.col("top"), 0)["code"], F.lit("")).alias("top_product"),
         top_list_text(F.col("top")).alias("top_5_products"),
     )
 
@@ -292,3 +292,9 @@ def weekly_top_products_sql(decoded_ctes: str) -> str:
 SELECT CAST(row_number() OVER (ORDER BY views DESC, product_code) AS INTEGER) AS rank,
        product_code, views, (SELECT d - 6 FROM lastd) AS week_start, (SELECT d FROM lastd) AS week_end
 FROM counts ORDER BY views DESC, product_code LIMIT 5"""
+
+
+def live_metrics_sql(decoded_ctes: str) -> str:
+    """The per-minute metrics of minutes that received records (no idle rows)."""
+    return metrics_sql(decoded_ctes, MINUTE).replace(
+        "FROM grid g LEFT JOIN totals t ON t.w = g.w", "FROM grid g JOIN totals t ON t.w = g.w")

@@ -45,7 +45,7 @@ def recommendation_drift(enriched: DataFrame) -> DataFrame:
     day = utc_date(F.col("event_ts"))
     per_day = enriched.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.avg(F.col("recommended_items")[0]["score"]).alias("mean_top_score"))
+        F.avg(F.get(F.col("recommended_items"), 0)["score"]).alias("mean_top_score"))
     slots = (enriched.select(day.alias("day"), F.explode("recommended_items.product_code").alias("code"))
              .groupBy("day", "code").agg(F.count(F.lit(1)).alias("n")))
     shares = slots.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("day")))
