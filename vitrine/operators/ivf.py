@@ -83,7 +83,8 @@ def build_lists(vectors: DataFrame, lists: int = LISTS, max_iter: int = MAX_ITER
         "id", unit(F.col("embedding")).alias("u")).checkpoint(eager=True)
     dim = len(nonzero.select("u").first()["u"])
     k = min(lists, nonzero.select(F.count_distinct("u")).first()[0])
-    model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=50, featuresCol="f").fit(
+    model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=max_iter, tol=1e-12,
+                   featuresCol="f").fit(
         nonzero.select(array_to_vector("u").alias("f")))
     centroids = [[float(x) for x in c] for c in model.clusterCenters()]
     while len(centroids) < lists:  # fewer distinct directions than lists: repeat the last

@@ -41,7 +41,9 @@ def training_set_etl(spark: SparkSession, base_dir: str, out_dir: str | None = N
     log.info("training set written to %s; rows in: ratings=%s products=%s customers=%s; "
              "rows out: %s; schema: %s", path, r_obs.get.get("rows"), p_obs.get.get("rows"),
              c_obs.get.get("rows"), o_obs.get.get("rows"), train.schema.simpleString())
-    return _read_back(spark, path, train)
+    # The written rows equal the plan's rows; returning the plan avoids listing one
+    # folder per customer just to hand the same rows back.
+    return TR.training_set(t.product_ratings, t.shop_products, t.shop_customers)
 
 
 def training_set_bucketed(spark: SparkSession, base_dir: str, buckets: int = TR.DEFAULT_BUCKETS,

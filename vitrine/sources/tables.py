@@ -7,6 +7,7 @@ types fails at read time instead of silently changing a job's output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _D = T.DecimalType(10, 2)
@@ -82,6 +83,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A few large row groups limit a file scan to a few tasks; CPU-heavy
+    per-record work after it (JSON decoding) would then use only those cores.
+    Inputs already split into enough partitions are returned unchanged, so a
+    large input never pays an extra shuffle.
+
+    The columns pass through a guard on ``spark_partition_id()``, which is
+    non-deterministic, so the optimizer keeps later filters above the
+    shuffle; otherwise it would push them, and the decoding they need, below
+    it onto the few undivided partitions.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    guard = F.spark_partition_id() >= 0
+    return df.repartition(cores).select(*[F.when(guard, F.col(c)).alias(c) for c in df.columns])
+
+
 class Tables:
     """Lazy accessor for the raw tables under one folder."""
 
@@ -92,4 +113,5 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
+        df = read_table(self.spark, self.base_dir, name)
+        return spread(df) if name == "topic_messages" else df
