@@ -56,7 +56,9 @@ def rows_of_sql(con, sql, digits=6):
 def assert_same(spark_df, con, sql, digits=6):
     got = rows_of_spark(spark_df, digits)
     want = rows_of_sql(con, sql, digits)
-    missing = [r for r in want if r not in set(got)] if len(want) < 200000 else []
-    extra = [r for r in got if r not in set(want)] if len(got) < 200000 else []
-    assert got == want, (f"{len(got)} rows vs {len(want)} expected; "
-                         f"missing {missing[:5]}; extra {extra[:5]}")
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set]
+        extra = [r for r in got if r not in want_set]
+        raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
+                             f"missing {missing[:5]}; extra {extra[:5]}")
