@@ -9,7 +9,7 @@ from vitrine.operators import decode as D
 from vitrine.operators import metrics as M
 from vitrine.operators import quality as Q
 from vitrine.session import shared_dir
-from vitrine.sources.datasets import publish
+from vitrine.sources.datasets import CSV_WRITE_OPTIONS, publish
 from vitrine.sources.tables import Tables
 
 
@@ -48,7 +48,7 @@ def _write_metrics_csv(spark: SparkSession, metrics: DataFrame, name: str,
     """
     rows = metrics.select(*M.METRIC_COLUMNS)
     out = out_dir or f"{shared_dir(spark)}/vitrine/{name}"
-    path = publish(out, lambda p: rows.repartition(1).write.option("header", True)
+    path = publish(out, lambda p: rows.repartition(1).write.options(**CSV_WRITE_OPTIONS)
                    .option("emptyValue", "").csv(p))
     return (spark.read.schema(rows.schema).option("header", True).csv(path)
             .na.fill("", ["top_product", "top_5_products"]))

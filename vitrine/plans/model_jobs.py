@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import features as FE
 from vitrine.session import shared_dir
-from vitrine.sources.datasets import publish
+from vitrine.sources.datasets import CSV_WRITE_OPTIONS, publish
 from vitrine.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ def als_embeddings(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     text = FE.vector_csv(vectors)
     for kind in ("user", "item"):
         rows = text.where(F.col("kind") == kind).select("id", "embedding")
-        publish(f"{root}/{kind}", lambda p, rows=rows: rows.write.option("header", True).csv(p))
+        publish(f"{root}/{kind}", lambda p, rows=rows: rows.write.options(**CSV_WRITE_OPTIONS).csv(p))
     err = FE.prediction_error(vectors, kept).first()
     log.info("vectors learned: rmse %.4f against a mean-rating baseline of %.4f", err["rmse"],
              err["baseline_rmse"])

@@ -12,7 +12,7 @@ from vitrine.operators import neighbours as N
 from vitrine.operators import training as TR
 from vitrine.operators import users as U
 from vitrine.session import shared_dir
-from vitrine.sources.datasets import publish, publish_parquet
+from vitrine.sources.datasets import CSV_WRITE_OPTIONS, publish, publish_parquet
 from vitrine.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def vector_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Write the item vectors as CSV files with an ``id,embedding`` header; return the lines."""
     lines = E.vector_csv_lines(E.item_vectors(Tables(spark, base_dir).item_vector_rows))
     root = out_dir or f"{shared_dir(spark)}/vitrine/item_vector_csv"
-    path = publish(root, lambda p: lines.write.option("header", True).csv(p))
+    path = publish(root, lambda p: lines.write.options(**CSV_WRITE_OPTIONS).csv(p))
     return spark.read.schema(lines.schema).option("header", True).csv(path)
 
 

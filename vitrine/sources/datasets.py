@@ -18,6 +18,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 VERSION_PREFIX = "v="
 
+# CSV written with a header and values kept exactly: Spark's writer trims
+# leading and trailing spaces unless told not to.
+CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false"}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.times import MINUTE_SECONDS, add_seconds, parse_iso_utc, utc_format
 from vitrine.operators import metrics as M
 from vitrine.operators.decode import accepted, decode_messages
+from vitrine.sources.datasets import CSV_WRITE_OPTIONS
 from vitrine.streaming.sources import drop_marker
 
 LATENESS = "6 hours"
@@ -62,7 +63,7 @@ def window_metrics_stream(records: DataFrame, step_seconds: int = MINUTE_SECONDS
 def start_metrics_csv(metrics: DataFrame, out_dir: str, checkpoint: str, *,
                       available_now: bool = True, processing_time: str | None = None):
     """Append closed windows to CSV files with a header, exactly once."""
-    writer = (metrics.writeStream.format("csv").option("header", True).option("emptyValue", "")
+    writer = (metrics.writeStream.format("csv").options(**CSV_WRITE_OPTIONS).option("emptyValue", "")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
