@@ -29,3 +29,15 @@ def test_publish_keeps_versions_and_reads_the_latest(spark, tmp_path):
     assert DS.committed_versions(spark, root)[-1].endswith(second.split("/")[-1])
     assert spark.read.parquet(DS.latest_version(spark, root)).count() == 5
     assert spark.read.parquet(first).count() == 3
+
+
+def test_embedding_csv_lines_are_numbered_per_file(spark, tmp_path):
+    from vitrine.sources.tables import read_embedding_csv
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    vec = '"[' + ",".join(["0.5"] * 32) + ']"'
+    for name, ids in (("a.csv", ["S1", "S2", "S3"]), ("b.csv", ["S4"])):
+        (folder / name).write_text("id,embedding\n" + "".join(f"{i},{vec}\n" for i in ids))
+    rows = {(r["source_file"].split("/")[-1], r["line_number"], r["id"])
+            for r in read_embedding_csv(spark, str(folder)).collect()}
+    assert rows == {("a.csv", 2, "S1"), ("a.csv", 3, "S2"), ("a.csv", 4, "S3"), ("b.csv", 2, "S4")}

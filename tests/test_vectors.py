@@ -133,9 +133,9 @@ def test_csv_export_round_trip(spark, tmp_path):
     out = str(tmp_path / "csv")
     lines = VJ.vector_csv_export(spark, base, out_dir=out)
     from vitrine.sources.datasets import latest_version
-    written = (spark.read.option("header", True).csv(latest_version(spark, out))
-               .select(F.lit("f").alias("source_file"), F.monotonically_increasing_id().alias("line_number"),
-                       "id", "embedding"))
+    from vitrine.sources.tables import read_embedding_csv
+    written = read_embedding_csv(spark, latest_version(spark, out))
+    assert written.where("line_number < 2").count() == 0
     back = E.item_vectors(written).select("id", "embedding")
     original = VJ.item_vectors(spark, base).select("id", "embedding")
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0

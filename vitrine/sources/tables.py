@@ -115,3 +115,22 @@ class Tables:
             raise AttributeError(name)
         df = read_table(self.spark, self.base_dir, name)
         return spread(df) if name == "topic_messages" else df
+
+
+def read_embedding_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Embedding CSV files as ``source_file, line_number, id, embedding`` rows.
+
+    Columns are bound by header name. Line numbers count from the header
+    (line 1); they are computed in parallel from each row's file, block and
+    position within its block, so a large file is never read by one task.
+    """
+    from vitrine.operators.ordinal import with_positions
+
+    rows = (spark.read.option("header", True).schema("id string, embedding string").csv(path)
+            .select(F.col("_metadata.file_path").alias("source_file"),
+                    F.col("_metadata.file_block_start").alias("_block"),
+                    F.monotonically_increasing_id().alias("_row"), "id", "embedding"))
+    numbered = with_positions(rows, ["source_file", "_block", "_row"], "_pos")
+    first = numbered.groupBy("source_file").agg(F.min("_pos").alias("_first"))
+    return numbered.join(first, "source_file").select(
+        "source_file", (F.col("_pos") - F.col("_first") + 2).alias("line_number"), "id", "embedding")

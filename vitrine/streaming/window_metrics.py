@@ -29,7 +29,19 @@ METRICS_SCHEMA = ("window_start string, window_end string, total_events bigint,
 def decoded_stream(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Accepted events with a watermark on event time; the end-of-input marker
     moves the watermark and is then dropped."""
-    return drop_marker(accepted(decode_messages(records)).withWatermark("event_ts", lateness), "event_ts")
+    return drop_marker(accepted(with_topic_counters(decode_messages(records)))
+                       .withWatermark("event_ts", lateness), "event_ts")
+
+
+def with_topic_counters(decoded: DataFrame) -> DataFrame:
+    """Attach per-micro-batch data metrics: records, rejected records and the last arrival.
+
+    They appear under ``observedMetrics`` in the query's progress reports.
+    """
+    return decoded.observe(
+        "topic_records", F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+        F.max("arrival_ts").alias("last_arrival"))
 
 
 def window_metrics_stream(records: DataFrame, step_seconds: int = MINUTE_SECONDS,
