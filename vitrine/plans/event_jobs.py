@@ -13,9 +13,23 @@ from vitrine.sources.datasets import CSV_WRITE_OPTIONS, publish
 from vitrine.sources.tables import Tables
 
 
-def decoded_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted topic records with all decoded fields."""
-    return D.accepted(D.decode_messages(Tables(spark, base_dir).topic_messages))
+# Decoded columns the window metrics and rankings read.
+METRIC_INPUT = ["event_ts", "event_type", "product_code", "arrival_ts", "partition", "offset"]
+
+
+def decoded_events(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Accepted topic records with all decoded fields.
+
+    With ``columns``, only those columns are kept and materialised once in the
+    shared folder: JSON decoding is the costly step, and reports that read the
+    events in several branches (totals, rankings, the window grid) would
+    otherwise decode every record once per branch.
+    """
+    decoded = D.accepted(D.decode_messages(Tables(spark, base_dir).topic_messages))
+    if columns is None:
+        return decoded
+    shared_dir(spark)
+    return decoded.select(*columns).checkpoint(eager=True)
 
 
 def message_decode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,17 +70,17 @@ def _write_metrics_csv(spark: SparkSession, metrics: DataFrame, name: str,
 
 def shop_window_metrics(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-minute metrics by event time, saved as one CSV."""
-    return _write_metrics_csv(spark, M.window_metrics(decoded_events(spark, base_dir)),
+    return _write_metrics_csv(spark, M.window_metrics(decoded_events(spark, base_dir, METRIC_INPUT)),
                               "shop_window_metrics", out_dir)
 
 
 def shop_hourly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.window_metrics(decoded_events(spark, base_dir), step_seconds=M.HOUR).select(
+    return M.window_metrics(decoded_events(spark, base_dir, METRIC_INPUT), step_seconds=M.HOUR).select(
         *M.METRIC_COLUMNS)
 
 
 def shop_arrival_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.window_metrics(decoded_events(spark, base_dir), time_col="arrival_ts").select(
+    return M.window_metrics(decoded_events(spark, base_dir, METRIC_INPUT), time_col="arrival_ts").select(
         *M.METRIC_COLUMNS)
 
 
@@ -87,11 +101,11 @@ def event_type_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shop_window_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.window_report(decoded_events(spark, base_dir))
+    return M.window_report(decoded_events(spark, base_dir, METRIC_INPUT))
 
 
 def weekly_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.weekly_top_products(decoded_events(spark, base_dir))
+    return M.weekly_top_products(decoded_events(spark, base_dir, METRIC_INPUT))
 
 
 def purchases(decoded: DataFrame) -> DataFrame:

@@ -25,4 +25,5 @@ def hourly_purchases_by_country(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def regional_demand_rising(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.rising_runs(hourly_purchases_by_country(spark, base_dir))
+    events = decoded_events(spark, base_dir, ["event_ts", "event_type", "customer_id"])
+    return S.rising_runs(S.hourly_purchases_by_country(events, Tables(spark, base_dir).shop_customers))
