@@ -68,3 +68,10 @@ def test_rising_runs_by_hand(spark):
     hourly = spark.createDataFrame(rows, "hour_start timestamp, country string, purchases bigint")
     got = sorted((r["hour_start"].hour, r["run_hours"]) for r in S.rising_runs(hourly).collect())
     assert got == [(2, 2), (5, 2), (6, 3)]
+
+
+def test_scans_read_only_needed_columns_and_push_the_date_range(spark):
+    plan = SJ.sales_rollup_line_country(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert scans and not any("comments" in s or "productDescription" in s for s in scans)
+    assert any("orderDate" in s and ">=" in s for s in scans)
