@@ -120,6 +120,19 @@ def index_rows(assignment: DataFrame, centroids: list[list[float]], kind: str) -
         F.lit(kind).alias("kind"), F.col("id").cast("string").alias("id"), "list_id", "centroid")
 
 
+def probe_table(queries: DataFrame, centroids: list[list[float]], n_probe: int) -> DataFrame:
+    """The ``n_probe`` nearest lists per query: ``qid, list_id, probe_rank`` (1 = nearest).
+
+    The centroids are the item side of the blocked search, so probing runs in
+    the same vectorised path as the search itself.
+    """
+    spark = queries.sparkSession
+    cents = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centroids)],
+                                  "iid int, vec array<double>")
+    top = N.nearest_any(queries, cents, n_probe)
+    return top.select("qid", F.col("iid").alias("list_id"), F.col("rank").alias("probe_rank"))
+
+
 def ivf_search(queries: DataFrame, items: DataFrame, item_lists: DataFrame,
                centroids: list[list[float]], k: int, n_probe: int, *,
                exclude_same_id: bool = False) -> DataFrame:
@@ -128,8 +141,8 @@ def ivf_search(queries: DataFrame, items: DataFrame, item_lists: DataFrame,
     ``queries``: ``qid, vec``; ``items``: ``iid, vec``; ``item_lists``: ``iid, list_id``.
     """
     N.check_k(k)
-    probes = queries.where(~is_zero_vector(F.col("vec"))).select(
-        "qid", "vec", F.explode(probe_lists(unit(F.col("vec")), centroids, n_probe)).alias("list_id"))
+    queries = queries.where(~is_zero_vector(F.col("vec")))
+    probes = queries.join(probe_table(queries, centroids, n_probe).drop("probe_rank"), "qid")
     listed = items.join(item_lists, "iid")
     return N.nearest(probes, listed, k, exclude_same_id=exclude_same_id, group="list_id")
 
@@ -138,14 +151,12 @@ def per_list_candidates(queries: DataFrame, items: DataFrame, item_lists: DataFr
                         centroids: list[list[float]], k: int, *,
                         exclude_same_id: bool = False) -> DataFrame:
     """Top ``k`` per query within every list, with that list's probe rank for the query."""
-    lists = len(centroids)
-    ranked = queries.where(~is_zero_vector(F.col("vec"))).select(
-        "qid", "vec", F.posexplode(probe_lists(unit(F.col("vec")), centroids, lists)).alias("probe", "list_id"))
+    queries = queries.where(~is_zero_vector(F.col("vec")))
+    ranks = probe_table(queries, centroids, len(centroids))
     listed = items.join(item_lists, "iid")
-    cand = N.nearest_per_group(ranked.select("qid", "vec", "list_id"), listed, k,
+    cand = N.nearest_per_group(queries.join(ranks.drop("probe_rank"), "qid"), listed, k,
                                exclude_same_id=exclude_same_id, group="list_id")
-    return cand.join(ranked.select("qid", "list_id", (F.col("probe") + 1).alias("probe_rank")),
-                     ["qid", "list_id"])
+    return cand.join(ranks, ["qid", "list_id"])
 
 
 def recall_by_probes(per_list: DataFrame, exact: DataFrame, seeds: DataFrame, lists: int,
