@@ -99,3 +99,12 @@ def test_metrics_plan_has_no_python_and_limits_per_window(spark):
     plan = M.window_top_products(dec)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_profile_limit_accepts_both_spellings(spark):
+    # Made-up activity payloads: the same profile with each spelling of the limit.
+    values = [b'{"customer_number": 5, "city": "Nantes", "credit_limit": 21000.0, "browse_history": []}',
+              b'{"customer_number": 5, "city": "Nantes", "creditlimit": 21000.0, "browse_history": []}',
+              b'{"customer_number": 5, "city": "Nantes", "credit_limit": "21000", "browse_history": []}']
+    rows = D.decode_messages(_records(spark, values)).orderBy("offset").collect()
+    assert [r["credit_limit"] for r in rows] == [21000.0, 21000.0, None]

@@ -85,7 +85,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         parse_iso_utc(event_time).alias("event_ts_parsed"),
         J.string_field(doc, "city").alias("city"),
         J.string_field(doc, "country").alias("country"),
-        J.number_field(doc, "credit_limit").alias("credit_limit"),
+        # ``creditlimit`` is an accepted spelling of the profile's limit.
+        F.coalesce(J.number_field(doc, "credit_limit"), J.number_field(doc, "creditlimit")).alias("credit_limit"),
         _history_codes(doc).alias("history_codes"),
     )
     return decoded.withColumn(
