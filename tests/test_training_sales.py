@@ -75,3 +75,15 @@ def test_scans_read_only_needed_columns_and_push_the_date_range(spark):
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
     assert scans and not any("comments" in s or "productDescription" in s for s in scans)
     assert any("orderDate" in s and ">=" in s for s in scans)
+
+
+def test_training_output_has_one_folder_per_customer(spark, tmp_path):
+    from vitrine.sources.datasets import latest_version
+    out = str(tmp_path / "layout")
+    rows = TJ.training_set_etl(spark, data_dir("sf0.001"), out_dir=out)
+    path = latest_version(spark, out)
+    folders = {p.name for p in __import__("pathlib").Path(path.replace("file:", "")).iterdir() if p.is_dir()}
+    customers = {f"customerNumber={r[0]}" for r in rows.select("customerNumber").distinct().collect()}
+    assert folders == customers
+    back = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
