@@ -1,4 +1,4 @@
-"""Decoding and window metrics: reference SQL on the odd tables, plus hand-built edge cases."""
+"""Decoding and window metrics: cross-check SQL on the odd tables, plus hand-built edge cases."""
 
 import datetime as dt
 
@@ -26,7 +26,7 @@ def _records(spark, values):
     return spark.createDataFrame(rows, TOPIC_MESSAGES)
 
 
-def test_message_decode_matches_reference(spark, odd_con):
+def test_message_decode_matches_sql(spark, odd_con):
     base = data_dir("odd")
     assert_same(EJ.message_decode(spark, base), odd_con, D.MESSAGE_DECODE_SQL)
 
@@ -54,20 +54,20 @@ def test_decode_rejects_and_types(spark):
 
 
 @pytest.mark.parametrize("step", [M.MINUTE, M.HOUR])
-def test_window_metrics_match_reference(spark, odd_con, step):
+def test_window_metrics_match_sql(spark, odd_con, step):
     dec = EJ.decoded_events(spark, data_dir("odd"))
     assert_same(M.window_metrics(dec, step_seconds=step).select(*M.METRIC_COLUMNS), odd_con,
                 M.metrics_sql(D.DECODED_CTES, step))
 
 
-def test_rankings_match_reference(spark, odd_con):
+def test_rankings_match_sql(spark, odd_con):
     dec = EJ.decoded_events(spark, data_dir("odd"))
     assert_same(M.window_top_products(dec), odd_con, M.window_top_products_sql(D.DECODED_CTES))
     assert_same(M.event_type_ranking(dec), odd_con, M.event_type_ranking_sql(D.DECODED_CTES))
     assert_same(M.weekly_top_products(dec), odd_con, M.weekly_top_products_sql(D.DECODED_CTES))
 
 
-def test_quality_reports_match_reference(spark, odd_con):
+def test_quality_reports_match_sql(spark, odd_con):
     base = data_dir("odd")
     assert_same(EJ.schema_conformance_report(spark, base), odd_con, Q.schema_conformance_sql(D.DECODED_CTES))
     assert_same(EJ.topic_health_counts(spark, base), odd_con, Q.topic_health_sql(D.DECODED_CTES))

@@ -45,7 +45,7 @@ def test_full_probing_equals_exact_and_recall_grows(spark):
     assert all(a <= b + 1e-12 for a, b in zip(recall, recall[1:])) and recall[0] >= 0.5
 
 
-def test_features_match_reference(spark):
+def test_features_match_sql(spark):
     con = duck(data_dir("odd"))
     assert_same(MJ.customer_feature_encoding(spark, data_dir("odd")), con, FE.CUSTOMER_FEATURES_SQL)
     assert_same(XJ.vote_share_winner(spark, data_dir("odd")), con, X.VOTE_SHARES_SQL)

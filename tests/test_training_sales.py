@@ -1,4 +1,4 @@
-"""Training set, catalog, pool and sales roll-ups against reference SQL; rating parsing rules."""
+"""Training set, catalog, pool and sales roll-ups against cross-check SQL; rating parsing rules."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ def odd_con():
     return duck(data_dir("odd"))
 
 
-def test_training_set_matches_reference(spark, odd_con, tmp_path):
+def test_training_set_matches_sql(spark, odd_con, tmp_path):
     out = TJ.training_set_etl(spark, data_dir("odd"), out_dir=str(tmp_path / "train"))
     assert_same(out, odd_con, TR.TRAINING_SET_SQL)
     assert out.columns == TR.TRAINING_COLUMNS
@@ -52,7 +52,7 @@ def test_empty_pool_fails_early(spark):
         TR.require_rows(TR.eligible_customers(empty), "pool")
 
 
-def test_sales_match_reference(spark, odd_con):
+def test_sales_match_sql(spark, odd_con):
     base = data_dir("odd")
     assert_same(SJ.sales_rollup_line_country(spark, base), odd_con, S.SALES_ROLLUP_SQL)
     assert_same(SJ.daily_sales_by_line_country(spark, base), odd_con, S.DAILY_SALES_SQL)

@@ -1,4 +1,4 @@
-"""Embedding refresh, exact search and user resolution against reference SQL and by hand."""
+"""Embedding refresh, exact search and user resolution against cross-check SQL and by hand."""
 
 import hashlib
 
@@ -22,7 +22,7 @@ def odd_con():
     return duck(data_dir("odd"))
 
 
-def test_refresh_coverage_and_search_match_reference(spark, odd_con, tmp_path):
+def test_refresh_coverage_and_search_match_sql(spark, odd_con, tmp_path):
     base = data_dir("odd")
     cols = ["id", "embedding", "source_file", "line_number"]
     assert_same(VJ.item_vector_refresh(spark, base, out_dir=str(tmp_path / "i")).select(*cols), odd_con,

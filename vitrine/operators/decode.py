@@ -107,7 +107,7 @@ def message_decode(messages: DataFrame) -> DataFrame:
     return accepted(decode_messages(messages)).select(*DECODED_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) of the decoding, as common table expressions
+# Cross-check SQL (DuckDB dialect) of the decoding, as common table expressions
 # ending in ``decoded``; the oracle of every query built on decoded events.
 DECODED_CTES = r"""
 msg AS (

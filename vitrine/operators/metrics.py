@@ -200,7 +200,7 @@ def weekly_top_products(decoded: DataFrame, top_n: int = TOP_N, days: int = 7) -
                     F.to_date(last_day).alias("week_end")))
 
 
-# Reference SQL (DuckDB dialect). ``{decoded}`` is replaced by the decoding
+# Cross-check SQL (DuckDB dialect). ``{decoded}`` is replaced by the decoding
 # CTEs; ``{step}`` by the window length in microseconds and ``{time_col}`` by
 # the column that places a record in a window.
 _WINDOWED_CTES = """, seqd AS (

@@ -45,7 +45,7 @@ DEDUP_SCHEMA = "topic string, partition int, offset bigint, object_key string, e
 
 
 def dedup_sql(decoded_ctes: str, wait_seconds: int = 600) -> str:
-    """Reference SQL (DuckDB dialect): records whose previous same-key record arrived over
+    """Cross-check SQL (DuckDB dialect): records whose previous same-key record arrived over
     ``wait_seconds`` earlier, or that have none."""
     return "WITH " + decoded_ctes + f""", keyed AS (
   SELECT topic, "partition", "offset", event_id, arrival_ts,
