@@ -60,3 +60,14 @@ def test_learned_vectors_beat_the_mean(spark, tmp_path):
     users = kept.select(F.col("customerNumber").cast("string").alias("id")).distinct()
     assert vectors.where("kind = 'user'").select("id").exceptAll(users).count() == 0
     assert all(len(r["embedding"]) == 32 for r in vectors.limit(20).collect())
+
+
+def test_customer_recommendations_with_all_lists_equal_exact(spark):
+    base = data_dir("odd")
+    approx = IJ.user_recommendations_ivf(spark, base, n_probe=10)
+    assert rows_of_spark(approx) == rows_of_spark(VJ.user_recommendations(spark, base))
+    one = IJ.user_recommendations_ivf(spark, base, n_probe=1)
+    exact = VJ.user_recommendations(spark, base)
+    hits = one.join(exact, ["customerNumber", "item_id"]).count()
+    assert hits / exact.count() >= 0.5
+    assert one.groupBy("customerNumber").count().where("count > 5").count() == 0
