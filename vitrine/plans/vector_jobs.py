@@ -35,16 +35,15 @@ def _refresh(spark: SparkSession, rows: DataFrame, validated: DataFrame, name: s
     """Validate every row, publish quarantine and table versions, report counts."""
     validated, obs = TR.observed_counts(validated, f"{name}_input")
     validated = validated.checkpoint(eager=True)  # validation runs once, before any publishing
-    table = E.last_vector_per_id(validated)
-    rejects = E.quarantine(validated)
+    table, t_obs = TR.observed_counts(E.last_vector_per_id(validated), f"{name}_loaded")
+    rejects, q_obs = TR.observed_counts(E.quarantine(validated), f"{name}_rejected")
     root = out_dir or f"{shared_dir(spark)}/vitrine/{name}"
     reject_path = publish_parquet(rejects, f"{root}/quarantine")
     path = publish_parquet(table, f"{root}/table")
-    result = spark.read.schema(table.schema).parquet(path)
     log.info("%s: %s input rows, %s loaded ids, %s rejected rows (quarantine %s); table %s",
-             name, obs.get.get("rows"), result.count(),
-             spark.read.parquet(reject_path).count(), reject_path, path)
-    return result
+             name, obs.get.get("rows"), t_obs.get.get("rows"), q_obs.get.get("rows"),
+             reject_path, path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def item_vector_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
