@@ -31,7 +31,7 @@ def create(folder: str, name: str):
     """A new file ``name`` in ``folder``, opened for writing."""
     system, path = resolve(folder)
     system.create_dir(path, recursive=True)
-    return system.open_output_stream(f"{path}/{name}")
+    return system.open_output_stream(f"{path}/{name}", compression=None)
 
 
 def open_file(uri: str):
