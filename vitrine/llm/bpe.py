@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm import storage
+from vitrine.llm.batches import by_text_size
 
 CACHED_WORDS = 400_000
 NONE = np.iinfo(np.int64).max
@@ -213,7 +214,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_bpe(tokenizer_file)
-        for batch in batches:
+        for batch in by_text_size(batches):
             texts = coder.encode(batch.column("text").to_pylist())
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array([sum(e.count for e in words) for words in texts], pa.int64()),

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.batches import by_text_size
 from vitrine.llm.words import ID_BYTES, word_encoder
 
 GROUP_BYTES = 32 << 20
@@ -101,7 +102,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, room: Capa
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = end_id.to_bytes(ID_BYTES, "little")
-        for batch in batches:
+        for batch in by_text_size(batches):
             encoded = word_encoder(tokenizer_file).encode(batch.column("text").to_pylist())
             rows = [(doc_id, piece, start, len(part) // ID_BYTES, part)
                     for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm import storage
+from vitrine.llm.batches import by_text_size
 from vitrine.llm.words import ID_BYTES, word_encoder
 
 MAGIC = b"TOKENIDS"
@@ -54,7 +55,7 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int) -> bytes
               .select("text").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_text_size(batches):
             ids = _ids(word_encoder(tokenizer_file), batch.column("text").to_pylist(), end_id)
             yield pa.record_batch([pa.array(ids, pa.binary())], ["ids"])
 
@@ -117,8 +118,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, out = TaskContext.get().partitionId(), None
-        for batch in batches:
-            if batch.num_rows and out is None:
+        for batch in by_text_size(batches):
+            if out is None:
                 out = _FileWriter(folder, part, dictionary)
             encoded = _ids(word_encoder(tokenizer_file), batch.column("text").to_pylist(), end_id)
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):

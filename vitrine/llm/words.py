@@ -16,7 +16,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 ID_BYTES = 4
 # A cut needs a character before the space that is surely no white space:
 # a run of white space is split by rules that look at the whole run.
