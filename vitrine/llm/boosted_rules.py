@@ -8,16 +8,14 @@ can never raise a text's score, whatever the sample says.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.labelled import labelled_features
-from vitrine.llm.text_statistics import COUNTS, FEATURES, count_texts, features
+from vitrine.llm.text_statistics import FEATURES, count_texts
 
 FALLING = ("symbols", "dup_lines", "repeats", "top_word", "upper", "shouts", "bars")
 TREES, DEPTH, RATE, BINS = 80, 3, 0.2, 32
@@ -120,13 +118,6 @@ def judge(docs: DataFrame, labels: DataFrame, keep_score: float = KEEP_SCORE) ->
     """
     trees = grow(*labelled_features(docs, labels))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = np.stack([batch.column(c).to_numpy() for c in COUNTS], axis=1)
-            yield batch.append_column("score", pa.array(trees.scores(features(counts))))
-
-    counted = count_texts(docs)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    schema = ", ".join(["doc_id long", *(f"{c} long" for c in COUNTS), "score double"])
-    return (counted.mapInArrow(score, schema).withColumn("base_failed", failed)
+    return (count_texts(docs, trees.scores).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= keep_score)))

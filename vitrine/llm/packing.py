@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.batches import by_text_size
 from vitrine.llm.words import ID_BYTES, word_encoder
 
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)

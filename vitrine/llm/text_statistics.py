@@ -5,13 +5,15 @@ Words are runs of characters other than ASCII white space.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.batches import by_text_size
+
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 _SPACES = " \t\n\v\f\r"
@@ -55,15 +57,21 @@ def count_text(text: str) -> list[int]:
             text.count("!"), text.count("|"), text.count(".")]
 
 
-def count_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``COUNTS`` of every row; a null text counts as empty."""
+def count_texts(docs: DataFrame, rate: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """``doc_id`` and the ``COUNTS`` of every row; a null text counts as empty.
+
+    With ``rate``, a function from ``FEATURES`` to scores, a ``score`` follows.
+    """
+    columns = ["doc_id", *COUNTS, *(["score"] if rate else [])]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.array([count_text(t) for t in batch.column("text").to_pylist()], np.int64).reshape(-1, len(COUNTS))
-            yield pa.record_batch([batch.column("doc_id"), *map(pa.array, rows.T)], ["doc_id", *COUNTS])
+        for batch in by_text_size(batches):
+            rows = np.array([count_text(t) for t in batch.column("text").to_pylist()], np.int64)
+            scores = [pa.array(rate(features(rows)))] if rate else []
+            yield pa.record_batch([batch.column("doc_id"), *map(pa.array, rows.T), *scores], columns)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(count, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS))
+    return texts.mapInArrow(count, ", ".join(f"{c} {'double' if c == 'score' else 'long'}" for c in columns))
 
 
 FEATURES = ["log_words", "word_length", "symbols", "dup_lines", "repeats", "distinct", "top_word", "line_words",
