@@ -151,7 +151,7 @@ class WordBpe:
         self.trees = MergeTrees(np.array([[vocabulary[a], vocabulary[b]] for a, b in merges]),
                                 np.array([vocabulary[a + b] for a, b in merges]))
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        # Java's \s and Python's differ from the vocabulary's on U+001C to U+001F; these are no white space here.
+        # Python's \s holds U+001C to U+001F, which the vocabulary's doesn't.
         self.pattern = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.limit = cached_words

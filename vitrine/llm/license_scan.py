@@ -69,8 +69,6 @@ class Matcher:
         reach = (2 - likeness) / likeness
         sizes = [size for _, _, size in self.templates]
         self.shortest, self.longest = min(sizes, default=1) / reach, max(sizes, default=0) * reach
-        # Half of a template's pairs can't all be missing at any likeness, so a text needs one of its words.
-        self.words = {word for pair in self.holders for word in pair}
 
     def best(self, passage: str) -> tuple[str, float] | None:
         """The licence most like a passage, the first by name among equals."""
