@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.batches import by_text_size
+from vitrine.session import run_dir
 
 SPAN = 3
 # Longer sentences count as several, so that a passage of few long sentences has spans too.
@@ -70,13 +71,18 @@ def _spans(texts: DataFrame) -> DataFrame:
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
-    """``doc_id, places``: in each document, where the later copies of repeated runs start."""
+    """``doc_id, places``: in each document, where the later copies of repeated runs start.
+
+    Hashes and repeated runs are stored before they are joined: the texts are split once, and
+    with a shuffle of its own on either side the join can divide a run that many texts hold.
+    """
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "substring_dedup")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    spans = _spans(texts)
-    repeated = (spans.groupBy("high", "low")
-                .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "place")).alias("first"))
-                .where("copies > 1").select("high", "low", "first"))
-    later = (spans.join(repeated, ["high", "low"])
+    _spans(texts).write.parquet(f"{folder}/spans")
+    spans = spark.read.parquet(f"{folder}/spans")
+    (spans.groupBy("high", "low").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "place")).alias("first"))
+     .where("copies > 1").select("high", "low", "first").write.parquet(f"{folder}/repeated"))
+    later = (spans.join(spark.read.parquet(f"{folder}/repeated"), ["high", "low"])
              .where(~F.struct("doc_id", "place").eqNullSafe(F.col("first"))))
     return later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
