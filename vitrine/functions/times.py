@@ -15,8 +15,8 @@ DAY_SECONDS = 86400
 
 # An ISO-8601 date and time with 1 to 6 optional fraction digits and an
 # optional offset (``Z`` or ``+HH:MM`` / ``-HH:MM``).
-ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_iso_utc(text: Column) -> Column:

@@ -47,15 +47,30 @@ def _history_codes(doc: Column) -> Column:
     return F.transform(entries, lambda e: J.string_field(e, "product_code"))
 
 
+def _one_value(text: Column) -> Column:
+    """The JSON value that ``text`` holds; null if it holds none, several, or anything after it.
+
+    The parser ignores what follows a complete value, so the text is parsed inside brackets
+    and must leave them whole. Only a text that could close them itself is parsed again,
+    inside braces.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    closes = text.rlike(r"\}\s*\]") & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
+    several = F.variant_get(wrapped, "$[1]", "variant").isNotNull()
+    return F.when(~(several | closes), F.variant_get(wrapped, "$[0]", "variant"))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """All records with a ``reject_reason`` (null when accepted) and the decoded fields.
 
     Extra columns beyond ``DECODED_COLUMNS``: ``key`` text, ``doc`` (the parsed
     variant), activity profile fields and ``history_codes``.
     """
+    # Of a repeated key the last value counts.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("value").cast("string")
     utf8 = F.is_valid_utf8(text)
-    doc = F.when(utf8, F.try_parse_json(text))
+    doc = F.when(utf8, _one_value(text))
     step = messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"),
         F.col("key").cast("string").alias("key_text"),

@@ -157,7 +157,11 @@ def event_type_ranking(decoded: DataFrame, time_col: str = "event_ts",
 
 def window_report(decoded: DataFrame, time_col: str = "event_ts",
                   step_seconds: int = MINUTE, top_n: int = TOP_N) -> DataFrame:
-    """A printable text block per window: label, total, ranked type counts and top products."""
+    """One paragraph of plain text per window, fit for a chat message or a log line.
+
+    ``2026-05-14 09:03 UTC, 60 s: 7 events (product_view 5, purchase 2). Most viewed: S18_1 x3, S24_2 x2.``
+    A window without events says so, and one without views leaves the second sentence out.
+    """
     metrics = window_metrics(decoded, time_col, step_seconds, top_n)
     types = (event_type_ranking(decoded, time_col, step_seconds)
              .groupBy(F.col("window_start").alias("window_ts"))
@@ -165,24 +169,16 @@ def window_report(decoded: DataFrame, time_col: str = "event_ts",
     tops = (window_top_products(decoded, time_col, step_seconds, top_n)
             .groupBy(F.col("window_start").alias("window_ts"))
             .agg(F.sort_array(F.collect_list(F.struct("rank", "product_code", "views"))).alias("tops")))
-    rows = metrics.join(types, "window_ts", "left").join(tops, "window_ts", "left")
-    rule = F.lit("=" * 50)
-    label = F.concat(utc_format(F.col("window_ts"), "HH:mm"), F.lit("-"),
-                     utc_format(add_seconds(F.col("window_ts"), step_seconds), "HH:mm"))
-    type_lines = F.when(F.size("types") > 0, F.array_join(F.transform(
-        "types", lambda t: F.format_string("  %s: %d", t["event_type"], t["events"])), "\n")
-    ).otherwise(F.lit("  (no events in this window)"))
-    top_lines = F.when(F.size("tops") > 0, F.concat(
-        F.lit("top_product: "), F.col("top_product"), F.lit("\n\n"),
-        F.lit(f"  Top {top_n} products (product_view):\n"),
-        F.array_join(F.transform("tops", lambda t: F.format_string(
-            "    %d. %s - %d views", t["rank"], t["product_code"], t["views"])), "\n"))
-    ).otherwise(F.lit("top_product: (no product_view in this window)"))
-    report = F.concat_ws("\n", rule, F.concat(F.lit("Window: "), label),
-                         F.format_string("Total events in window: %d", F.col("total_events")),
-                         F.lit(""), type_lines, F.lit(""), top_lines, rule)
-    return rows.select("window_start", "window_end", "total_events", label.alias("label"),
-                       report.alias("report"))
+    label = utc_format(F.col("window_ts"), "yyyy-MM-dd HH:mm")
+    by_type = F.array_join(F.transform("types", lambda t: F.concat_ws(" ", t["event_type"], t["events"])), ", ")
+    viewed = F.array_join(F.transform("tops", lambda t: F.concat_ws(" x", t["product_code"], t["views"])), ", ")
+    report = F.concat(
+        label, F.lit(f" UTC, {step_seconds} s: "),
+        F.when(F.col("total_events") > 0, F.concat(F.col("total_events"), F.lit(" events ("), by_type, F.lit(").")))
+        .otherwise("no events."),
+        F.when(F.size("tops") > 0, F.concat(F.lit(" Most viewed: "), viewed, F.lit("."))).otherwise(""))
+    return (metrics.join(types, "window_ts", "left").join(tops, "window_ts", "left")
+            .select("window_start", "window_end", "total_events", label.alias("label"), report.alias("report")))
 
 
 def weekly_top_products(decoded: DataFrame, top_n: int = TOP_N, days: int = 7) -> DataFrame:

@@ -11,31 +11,27 @@ from vitrine.operators import neighbours as N
 from vitrine.operators.enrichment import valid_codes
 
 
-def _product_lines(items: Column, with_score: bool) -> Column:
-    def line(x, i):
-        base = F.format_string("  %d. %s (%s, %s)", i + 1, x["product_name"], x["product_code"],
-                               F.coalesce(x["product_line"], F.lit("None")))
-        if not with_score:
-            return base
-        return F.concat(base, F.when(x["score"].isNotNull(),
-                                     F.format_string(" score=%.3f", x["score"])).otherwise(F.lit("")))
-    return F.array_join(F.transform(items, line), "\n")
+def _listed(items: Column, scored: bool = False) -> Column:
+    """``1) first; 2) second``, with ``scored`` each followed by its score where it has one."""
+    def entry(item: Column, place: Column) -> Column:
+        score = F.format_number(item["score"], 3) if scored else F.lit(None).cast("string")
+        return F.concat_ws(" ", F.concat(place + 1, F.lit(")")),
+                           F.coalesce(item["product_name"], item["product_code"]), score)
+    return F.when(F.size(items) > 0, F.array_join(F.transform(items, entry), "; ")).otherwise("none")
 
 
 def recommendation_summary(enriched: DataFrame) -> DataFrame:
-    """A numbered text block per enriched event: browsed, recommended and similar items."""
-    rule = F.lit("=" * 72)
-    header = F.format_string("[%s] Customer %s from %s, %s | %s", F.col("event_time"),
-                             F.col("customer_number").cast("string"), F.col("city"),
-                             F.col("country"), F.col("event_type"))
-    sel = F.col("similar_items.selected_product")
+    """What each enriched event led to, in three short lines for a person who checks the results.
+
+    ``browsed`` lists the visitor's history, ``suggested`` the items for the visitor and
+    ``close to <product>`` those like the chosen one; suggestions carry their scores.
+    """
+    chosen = F.col("similar_items.selected_product")
     text = F.concat_ws(
-        "\n", rule, header, F.lit("Visited / browsed products:"),
-        _product_lines(F.col("browse_history_enriched"), False), F.lit(""),
-        F.lit("Recommended for this user:"), _product_lines(F.col("recommended_items"), True),
-        F.lit(""), F.format_string("Similar to: %s (%s)", sel["product_name"], sel["product_code"]),
-        _product_lines(F.col("similar_items.items"), True), F.lit(""),
-        F.concat(F.lit("Enriched event key: "), F.col("object_key")), rule)
+        "\n", F.concat(F.lit("browsed: "), _listed(F.col("browse_history_enriched"))),
+        F.concat(F.lit("suggested: "), _listed(F.col("recommended_items"), scored=True)),
+        F.concat(F.lit("close to "), F.coalesce(chosen["product_name"], chosen["product_code"]), F.lit(": "),
+                 _listed(F.col("similar_items.items"), scored=True)))
     return enriched.select("partition", "offset", "event_id", "object_key", text.alias("summary"))
 
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.operators import decode as D
 from vitrine.operators import metrics as M
 from vitrine.operators import quality as Q
 from vitrine.session import shared_dir
-from vitrine.sources.datasets import CSV_WRITE_OPTIONS, publish
+from vitrine.sources.datasets import CSV_WRITE_OPTIONS, publish, publish_parquet
 from vitrine.sources.tables import Tables
 
 
@@ -33,6 +32,8 @@ def decoded_events(spark: SparkSession, base_dir: str, columns: list[str] | None
 
 
 def message_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted records as typed events; the rejected ones are published as ``message_rejects``."""
+    publish_parquet(decode_rejects(spark, base_dir), f"{shared_dir(spark)}/vitrine/message_rejects")
     return D.message_decode(Tables(spark, base_dir).topic_messages)
 
 
@@ -64,7 +65,7 @@ def _write_metrics_csv(spark: SparkSession, metrics: DataFrame, name: str,
     out = out_dir or f"{shared_dir(spark)}/vitrine/{name}"
     path = publish(out, lambda p: rows.repartition(1).write.options(**CSV_WRITE_OPTIONS)
                    .option("emptyValue", "").csv(p))
-    return (spark.read.schema(rows.schema).option("header", True).csv(path)
+    return (spark.read.schema(rows.schema).option("header", True).option("multiLine", True).csv(path)
             .na.fill("", ["top_product", "top_5_products"]))
 
 
@@ -106,7 +107,3 @@ def shop_window_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekly_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.weekly_top_products(decoded_events(spark, base_dir, METRIC_INPUT))
-
-
-def purchases(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("event_type") == "purchase")

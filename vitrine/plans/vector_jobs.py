@@ -69,7 +69,7 @@ def vector_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     lines = E.vector_csv_lines(E.item_vectors(Tables(spark, base_dir).item_vector_rows))
     root = out_dir or f"{shared_dir(spark)}/vitrine/item_vector_csv"
     path = publish(root, lambda p: lines.write.options(**CSV_WRITE_OPTIONS).csv(p))
-    return spark.read.schema(lines.schema).option("header", True).csv(path)
+    return spark.read.schema(lines.schema).option("header", True).option("multiLine", True).csv(path)
 
 
 def similar_items(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:

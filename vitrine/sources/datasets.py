@@ -30,6 +30,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders directly in ``folder``; none if it doesn't exist."""
+    fs, root = _fs(spark, folder)
+    return [s.getPath().toString() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+
+
 def new_version_path(dataset_dir: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{dataset_dir.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"

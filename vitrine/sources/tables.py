@@ -126,7 +126,7 @@ def read_embedding_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     from vitrine.operators.ordinal import with_positions
 
-    rows = (spark.read.option("header", True).schema("id string, embedding string").csv(path)
+    rows = (spark.read.option("header", True).csv(path)
             .select(F.col("_metadata.file_path").alias("source_file"),
                     F.col("_metadata.file_block_start").alias("_block"),
                     F.monotonically_increasing_id().alias("_row"), "id", "embedding"))

@@ -11,28 +11,34 @@ into micro-batches. State is bounded by the arrival-time watermark.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.decode import accepted, decode_messages
 from vitrine.operators.enrichment import object_key
-from vitrine.streaming.sources import drop_marker
+from vitrine.streaming.sources import END_OF_INPUT_TOPIC, drop_marker
 
-WAIT = "10 minutes"
-ARRIVAL_DISORDER = "1 hour"
+# Arrival times rise within a topic partition; this allows for clocks set back a little.
+ARRIVAL_DISORDER = "1 minute"
 
 
-def deduplicated(records: DataFrame, wait_seconds: int = 600,
+def deduplicated(records: DataFrame, partitions: list[int], wait_seconds: int = 600,
                  arrival_disorder: str = ARRIVAL_DISORDER) -> DataFrame:
     """First record of every retry chain: ``topic, partition, offset, object_key, event_id``.
 
-    ``arrival_disorder`` bounds how far arrival times may run backwards across
-    topic partitions before a record counts as late.
+    Each of the topic's ``partitions`` has a watermark of its own, and Spark's default policy
+    closes sessions by the lowest of them. However far a partition lags behind the others,
+    its records are in time. ``arrival_disorder`` bounds how far arrival times may run
+    backwards within one partition. Partitions that aren't listed follow the last one's watermark.
     """
-    events = accepted(decode_messages(records)).withColumn(
-        "object_key", object_key(F.col("event_ts"), F.col("event_id"), F.col("partition"),
-                                 F.col("offset")))
-    events = drop_marker(events.withWatermark("arrival_ts", arrival_disorder), "arrival_ts")
+    others = sorted(partitions)[:-1]
+    marker = F.col("topic") == END_OF_INPUT_TOPIC
+    branches = [F.col("partition") == p for p in others] + [~F.col("partition").isin(others)]
+    events = reduce(DataFrame.unionByName, [
+        _events(records.where(branch | marker)).withWatermark("arrival_ts", arrival_disorder) for branch in branches])
+    events = drop_marker(events, "arrival_ts")
     gap = f"{wait_seconds * 1_000_000 + 1} microseconds"
     first = F.min_by(F.struct("topic", "partition", "offset", "event_id"),
                      F.struct("arrival_ts", "partition", "offset"))
@@ -41,6 +47,12 @@ def deduplicated(records: DataFrame, wait_seconds: int = 600,
     return sessions.select("r.topic", "r.partition", "r.offset", "object_key", "r.event_id")
 
 
+def _events(records: DataFrame) -> DataFrame:
+    return accepted(decode_messages(records)).withColumn(
+        "object_key", object_key(F.col("event_ts"), F.col("event_id"), F.col("partition"),
+                                 F.col("offset")))
+
+
 DEDUP_SCHEMA = "topic string, partition int, offset bigint, object_key string, event_id string"
 
 

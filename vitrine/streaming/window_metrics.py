@@ -85,7 +85,7 @@ def start_metrics_csv(metrics: DataFrame, out_dir: str, checkpoint: str, *,
 def read_metrics_csv(spark: SparkSession, out_dir: str, step_seconds: int = MINUTE_SECONDS,
                      fill_gaps: bool = True) -> DataFrame:
     """Read the emitted rows back, adding zero rows for windows without records."""
-    rows = (spark.read.schema(METRICS_SCHEMA).option("header", True).csv(out_dir)
+    rows = (spark.read.schema(METRICS_SCHEMA).option("header", True).option("multiLine", True).csv(out_dir)
             .na.fill("", ["top_product", "top_5_products"]))
     if not fill_gaps:
         return rows
