@@ -78,7 +78,10 @@ class _FileWriter:
     def __init__(self, folder: str, part: int, dictionary: bytes):
         self.name = storage.attempt_name(part, ".ids")
         self.out = storage.create(folder, self.name)
-        self.compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(dictionary))
+        shared = _dictionary(dictionary)
+        if shared:
+            shared.precompute_compress(level=LEVEL)  # once per file, not once per document
+        self.compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared)
         self.index: list[tuple[int | None, int, int, int]] = []
         self.tokens = 0
         self.offset = self._put(MAGIC + hashlib.sha256(dictionary).digest())
@@ -129,7 +132,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             yield pa.record_batch([pa.array([part]), pa.array([out.name]), pa.array([len(out.index)]),
                                    pa.array([out.tokens])], ["part", "file", "documents", "tokens"])
 
-    (docs.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    (docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(write, "part long, file string, documents long, tokens long")
      .write.parquet(f"{folder}/manifest"))
 
