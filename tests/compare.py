@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+import pathlib
 from decimal import Decimal
 
 import duckdb
 
-TABLES = ("shop_customers", "shop_products", "product_ratings", "order_headers",
-          "order_lines", "item_vector_rows", "user_vector_rows", "topic_messages")
-
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -19,9 +17,8 @@ def data_dir(scale: str) -> str:
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in TABLES:
-        path = os.path.join(base_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(pathlib.Path(base_dir).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
