@@ -4,9 +4,11 @@ import random
 import re
 from collections import defaultdict
 
+import duckdb
 import numpy as np
 import pytest
 import xxhash
+from compare import assert_same, data_dir
 
 from vitrine.llm import exact_dedup, simhash, substring_dedup
 from vitrine.llm.components import connected_components
@@ -42,6 +44,13 @@ def test_exact_copies_match_grouping_by_text(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(map(min, groups.values()))
 
 
+def test_exact_copies_match_sql(spark):
+    docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet").where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    con = duckdb.connect()
+    con.register("documents", docs.select("doc_id", "text").toArrow())
+    assert_same(exact_dedup.find_copies(docs), con, exact_dedup.EXACT_DEDUP_SQL)
+
+
 def test_exact_copies_without_ids_repeated_rows_and_no_rows(spark):
     found = exact_dedup.find_copies(table(spark, [(None, "a"), (3, "a"), (3, "a"), (None, "b"), (None, "b")])).collect()
     assert sorted((str(r.doc_id), r.group_size, r.kept) for r in found) == [
