@@ -45,6 +45,15 @@ def test_full_probing_equals_exact_and_recall_grows(spark):
     assert all(a <= b + 1e-12 for a, b in zip(recall, recall[1:])) and recall[0] >= 0.5
 
 
+def test_searches_read_the_stored_index(spark):
+    base = data_dir("odd")
+    index = IJ.open_index(spark, base, "item")
+    assert set(IJ.open_index(spark, base, "item").inputFiles()) == set(index.inputFiles())
+    whole, exact = IJ.ivf_recall_report(spark, base), VJ.similar_items(spark, base)
+    lost = IJ.index_recall(index.where(F.pmod(F.xxhash64("id"), F.lit(4)) > 0), exact)
+    assert lost.where("n_probe = 10").first().recall < 0.9 < whole.where("n_probe = 10").first().recall
+
+
 def test_features_match_sql(spark):
     con = duck(data_dir("odd"))
     assert_same(MJ.customer_feature_encoding(spark, data_dir("odd")), con, FE.CUSTOMER_FEATURES_SQL)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from vitrine.operators import neighbours as N
 LISTS = 10
 MAX_ITER = 100
 SEED = 7
+# Largest cosine distance of a centroid from the mean direction of its list.
+CENTROID_TOLERANCE = 1e-4
 
 
 def unit(vec: Column) -> Column:
@@ -53,35 +56,36 @@ def nearest_list(u: Column, centroids: list[list[float]]) -> Column:
     return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
 
-def probe_lists(u: Column, centroids: list[list[float]], n_probe: int) -> Column:
-    """The ``n_probe`` nearest list ids, nearest first, ties by list id."""
-    d = centroid_distances(u, centroids)
-    pairs = F.transform(d, lambda x, i: F.struct(x.alias("d"), i.alias("l")))
-    return F.transform(F.slice(F.array_sort(pairs), 1, n_probe), lambda p: p["l"])
-
-
-def _mean_directions(assigned: DataFrame, dim: int) -> dict[int, list[float]]:
-    sums = (assigned.select("list_id", F.posexplode("u").alias("i", "x"))
-            .groupBy("list_id", "i").agg(F.sum("x").alias("s")).collect())
+def _mean_directions(assigned: DataFrame) -> dict[int, list[float]]:
+    """The unit vector of each list's summed members; one row per list reaches the driver."""
+    sums = assigned.groupBy("list_id").agg(Summarizer.sum(array_to_vector("u")).alias("s")).collect()
     out: dict[int, list[float]] = {}
     for row in sums:
-        out.setdefault(row["list_id"], [0.0] * dim)[row["i"]] = row["s"]
-    for key, vec in out.items():
+        vec = [float(x) for x in row["s"]]
         norm = sum(x * x for x in vec) ** 0.5
-        out[key] = [x / norm for x in vec] if norm > 0 else vec
+        out[row["list_id"]] = [x / norm for x in vec] if norm > 0 else vec
     return out
 
 
+def _check_settled(assigned: DataFrame, centroids: list[list[float]]) -> None:
+    """Raise unless every centroid is close to the mean direction of its list."""
+    for i, mean in _mean_directions(assigned).items():
+        norm = sum(x * x for x in centroids[i]) ** 0.5
+        gap = 1 - sum(a * b for a, b in zip(mean, centroids[i])) / norm
+        if gap >= CENTROID_TOLERANCE:
+            raise RuntimeError(f"list {i} has not settled: its centroid is {gap:.2g} away from its members' mean")
+
+
 def build_lists(vectors: DataFrame, lists: int = LISTS, max_iter: int = MAX_ITER,
                 seed: int = SEED) -> tuple[DataFrame, list[list[float]]]:
     """Cluster ``(id, embedding)`` into ``lists`` cosine lists.
 
     Returns ``(assignment, centroids)``: every id with its ``list_id`` (null for
-    zero vectors) and the centroids as unit vectors, indexed by list id.
+    zero vectors) and the centroids as unit vectors, indexed by list id. Raises if the
+    lists have not settled after ``max_iter`` passes.
     """
     nonzero = vectors.where(~is_zero_vector(F.col("embedding"))).select(
         "id", unit(F.col("embedding")).alias("u")).checkpoint(eager=True)
-    dim = len(nonzero.select("u").first()["u"])
     k = min(lists, nonzero.select(F.count_distinct("u")).first()[0])
     model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=max_iter, tol=1e-12,
                    featuresCol="f").fit(
@@ -91,7 +95,7 @@ def build_lists(vectors: DataFrame, lists: int = LISTS, max_iter: int = MAX_ITER
         centroids.append(list(centroids[-1]))
     for _ in range(max_iter):
         assigned = nonzero.withColumn("list_id", nearest_list(F.col("u"), centroids))
-        means = _mean_directions(assigned, dim)
+        means = _mean_directions(assigned)
         empty = [i for i in range(lists) if i not in means]
         if empty and k >= lists:
             # Re-seed each empty list with the vector farthest from its own centroid.
@@ -107,17 +111,17 @@ def build_lists(vectors: DataFrame, lists: int = LISTS, max_iter: int = MAX_ITER
         if shift < 1e-12 and not empty:
             break
     final = nonzero.withColumn("list_id", nearest_list(F.col("u"), centroids))
+    _check_settled(final, centroids)
     zero = vectors.where(is_zero_vector(F.col("embedding"))).select(
         "id", F.lit(None).cast("array<double>").alias("u"), F.lit(None).cast("int").alias("list_id"))
     return final.unionByName(zero), centroids
 
 
-def index_rows(assignment: DataFrame, centroids: list[list[float]], kind: str) -> DataFrame:
-    """``kind, id, list_id, centroid`` rows of one index."""
+def with_centroids(assignment: DataFrame, centroids: list[list[float]]) -> DataFrame:
+    """``assignment`` with the centroid of each row's list; null for rows without one."""
     table = assignment.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(centroids)], "list_id int, centroid array<double>")
-    return assignment.join(F.broadcast(table), "list_id", "left").select(
-        F.lit(kind).alias("kind"), F.col("id").cast("string").alias("id"), "list_id", "centroid")
+    return assignment.join(F.broadcast(table), "list_id", "left")
 
 
 def probe_table(queries: DataFrame, centroids: list[list[float]], n_probe: int) -> DataFrame:

@@ -1,85 +1,119 @@
-"""Inverted-file index jobs: build the item and user indexes, search them, measure recall."""
+"""Inverted-file index jobs: build the item and user indexes, search them, measure recall.
 
-from __future__ import annotations
+An index is one stored version per state of its input files. Searches open the newest
+version for the files they are given, and build it only if there is none yet.
+"""
 
-import uuid
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import ivf as IVF
-from vitrine.operators import neighbours as N
-from vitrine.plans.vector_jobs import TOP_K, customer_assignment, item_vectors, user_vectors
+from vitrine.plans.vector_jobs import TOP_K, customer_assignment, item_vectors, similar_items, user_vectors
 from vitrine.session import shared_dir
-from vitrine.sources.datasets import publish_parquet
-
-
-def _store(spark: SparkSession, vectors: DataFrame, assignment: DataFrame, centroids, kind: str,
-           root: str) -> None:
-    """Store vectors grouped by list, keep the centroids beside them, refresh statistics."""
-    by_list = vectors.join(assignment.select("id", "list_id"), "id").hint("rebalance", "list_id")
-    path = publish_parquet(by_list, f"{root}/{kind}/vectors", partition_by=["list_id"])
-    cent = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centroids)],
-                                 "list_id int, centroid array<double>")
-    publish_parquet(cent.coalesce(1), f"{root}/{kind}/centroids")
-    name = f"ivf_{kind}_{uuid.uuid4().hex[:8]}"
+from vitrine.sources.datasets import committed_versions, publish_parquet
+from vitrine.sources.tables import read_table
+
+INDEX_SCHEMA = "id {id}, embedding array<float>, centroid array<double>, list_id int"
+KINDS = {"item": ("item_vector_rows", item_vectors, "string"), "user": ("user_vector_rows", user_vectors, "bigint")}
+
+
+def _index_dir(spark: SparkSession, base_dir: str, kind: str, root: str | None) -> str:
+    """The folder of the index versions for the present state of the input files."""
+    file = F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = read_table(spark, base_dir, KINDS[kind][0]).select(file.alias("f")).distinct()
+    state = files.select(F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list("f"))), 256)).first()[0]
+    return f"{root or shared_dir(spark) + '/vitrine/ivf_index'}/{kind}/{state[:16]}"
+
+
+def _table_name(kind: str, path: str) -> str:
+    return f"ivf_{kind}_{path.rsplit('-', 1)[-1]}"
+
+
+def build_index(spark: SparkSession, base_dir: str, kind: str, lists: int = IVF.LISTS,
+                root: str | None = None) -> str:
+    """Cluster one vector table, store it by list with the centroids, and gather its statistics."""
+    vectors = KINDS[kind][1](spark, base_dir)
+    assignment, centroids = IVF.build_lists(vectors, lists)
+    listed = IVF.with_centroids(assignment.select("id", "list_id"), centroids)
+    rows = vectors.join(listed, "id").select("id", "embedding", "centroid", "list_id")
+    path = publish_parquet(rows.hint("rebalance", "list_id"), _index_dir(spark, base_dir, kind, root), ["list_id"])
+    name = _table_name(kind, path)
     spark.catalog.createTable(name, path=path, source="parquet")
     spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+    return path
+
 
+def open_index(spark: SparkSession, base_dir: str, kind: str, root: str | None = None) -> DataFrame:
+    """The newest stored index of the input: ``id``, ``embedding``, ``centroid``, ``list_id``."""
+    stored = committed_versions(spark, _index_dir(spark, base_dir, kind, root))
+    path = stored[-1] if stored else build_index(spark, base_dir, kind, root=root)
+    name = _table_name(kind, path)
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    return spark.read.schema(INDEX_SCHEMA.format(id=KINDS[kind][2])).parquet(path)
 
-def build_item_index(spark: SparkSession, base_dir: str, lists: int = IVF.LISTS):
-    items = item_vectors(spark, base_dir)
-    assignment, centroids = IVF.build_lists(items, lists)
-    return items, assignment.checkpoint(eager=True), centroids
+
+def _parts(index: DataFrame) -> tuple[DataFrame, DataFrame, list[list[float]]]:
+    """Item vectors, their lists, and the centroids in list order (one row per list)."""
+    listed = index.where(F.col("list_id").isNotNull())
+    centroids = {r.list_id: list(r.c) for r in listed.groupBy("list_id").agg(F.first("centroid").alias("c")).collect()}
+    # Equal vectors may leave lists empty; the numbers of the others are closed up.
+    order = sorted(centroids)
+    number = F.array_position(F.array(*[F.lit(i) for i in order]), F.col("list_id")) - 1
+    return (index.select(F.col("id").alias("iid"), F.col("embedding").alias("vec")),
+            listed.select(F.col("id").alias("iid"), number.cast("int").alias("list_id")),
+            [centroids[i] for i in order])
 
 
 def ivf_index_build(spark: SparkSession, base_dir: str, lists: int = IVF.LISTS,
                     out_dir: str | None = None) -> DataFrame:
-    root = out_dir or f"{shared_dir(spark)}/vitrine/ivf_index"
+    """Build and store both indexes; one row per vector with its list and centroid."""
     rows = None
-    for kind, vectors in (("item", item_vectors(spark, base_dir)), ("user", user_vectors(spark, base_dir))):
-        assignment, centroids = IVF.build_lists(vectors, lists)
-        assignment = assignment.checkpoint(eager=True)
-        _store(spark, vectors, assignment, centroids, kind, root)
-        part = IVF.index_rows(assignment, centroids, kind)
+    for kind in KINDS:
+        build_index(spark, base_dir, kind, lists, out_dir)
+        part = open_index(spark, base_dir, kind, out_dir).select(
+            F.lit(kind).alias("kind"), F.col("id").cast("string").alias("id"), "list_id", "centroid")
         rows = part if rows is None else rows.unionByName(part)
     return rows
 
 
 def similar_items_ivf(spark: SparkSession, base_dir: str, n_probe: int = 1, k: int = TOP_K) -> DataFrame:
-    items, assignment, centroids = build_item_index(spark, base_dir)
-    vec = items.select(F.col("id").alias("iid"), F.col("embedding").alias("vec"))
-    top = IVF.ivf_search(vec.withColumnRenamed("iid", "qid"), vec,
-                         assignment.select(F.col("id").alias("iid"), "list_id").where(F.col("list_id").isNotNull()),
-                         centroids, k, n_probe, exclude_same_id=True)
+    vec, lists, centroids = _parts(open_index(spark, base_dir, "item"))
+    top = IVF.ivf_search(vec.withColumnRenamed("iid", "qid"), vec, lists, centroids, k, n_probe, exclude_same_id=True)
     return top.select(F.col("qid").alias("item_id"), "rank", F.col("iid").alias("similar_id"),
                       "distance", "score")
 
 
 def user_recommendations_ivf(spark: SparkSession, base_dir: str, n_probe: int = 1,
                              k: int = TOP_K) -> DataFrame:
-    items, assignment, centroids = build_item_index(spark, base_dir)
+    vec, lists, centroids = _parts(open_index(spark, base_dir, "item"))
     users = user_vectors(spark, base_dir)
     assigned = customer_assignment(spark, base_dir, users)
     needed = (assigned.select(F.col("user_embedding_id").alias("qid")).distinct()
               .join(users.select(F.col("id").alias("qid"), F.col("embedding").alias("vec")), "qid"))
-    vec = items.select(F.col("id").alias("iid"), F.col("embedding").alias("vec"))
-    top = IVF.ivf_search(needed, vec,
-                         assignment.select(F.col("id").alias("iid"), "list_id").where(F.col("list_id").isNotNull()),
-                         centroids, k, n_probe)
+    top = IVF.ivf_search(needed, vec, lists, centroids, k, n_probe)
     return assigned.join(top, assigned["user_embedding_id"] == top["qid"]).select(
         "customerNumber", "user_embedding_id", "rank", F.col("iid").alias("item_id"), "distance", "score")
 
 
-def ivf_recall_report(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
-    """Recall at ``k`` of approximate against exact item search for every probe count."""
-    items, assignment, centroids = build_item_index(spark, base_dir)
-    vec = items.select(F.col("id").alias("iid"), F.col("embedding").alias("vec"))
-    lists = assignment.select(F.col("id").alias("iid"), "list_id").where(F.col("list_id").isNotNull())
+def index_recall(index: DataFrame, exact: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Recall at ``k`` of searches in ``index`` for every probe count.
+
+    ``exact`` holds the true neighbours (``item_id``, ``similar_id``) from outside the index,
+    so items that the index lacks count as missed.
+    """
+    vec, lists, centroids = _parts(index)
     per_list = IVF.per_list_candidates(vec.withColumnRenamed("iid", "qid"), vec, lists, centroids, k,
                                        exclude_same_id=True).checkpoint(eager=True)
-    exact = N.top_per_query(per_list.select("qid", "iid", "distance"), k)
-    seeds = assignment.where(F.col("list_id").isNotNull()).select(F.col("id").alias("qid"))
-    return IVF.recall_by_probes(per_list, exact, seeds, len(centroids), k).select(
+    truth = exact.select(F.col("item_id").alias("qid"), F.col("similar_id").alias("iid")).checkpoint(eager=True)
+    seeds = lists.select(F.col("iid").alias("qid")).union(truth.select("qid")).distinct()
+    return IVF.recall_by_probes(per_list, truth, seeds, IVF.LISTS, k).select(
         F.col("n_probe").cast("int"), F.col("seeds").cast("bigint"), "recall")
+
+
+def ivf_recall_report(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
+    """Recall of the stored item index against exact search."""
+    return index_recall(open_index(spark, base_dir, "item"), similar_items(spark, base_dir, k), k)
