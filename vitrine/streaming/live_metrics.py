@@ -2,11 +2,11 @@
 
 The first aggregation (per window and viewed product) runs in update mode, so
 every micro-batch delivers the full current counts of the keys it touched.
-``foreachBatch`` merges them into two versioned tables: the per-product stage
-table, and the metrics table recomputed only for the touched windows. Each
-batch publishes version ``v=<batch id>`` of both; a replayed batch finds its
-version already committed and changes nothing, so the merge is idempotent.
-Older versions are kept for readers in flight and rollback.
+``foreachBatch`` merges them into a per-product stage table and recomputes the
+metrics of the days it touched. Each batch publishes one version of both tables
+that holds only those days, and readers take the newest version of every day. A
+replayed batch finds its version already committed and changes nothing, so the
+merge is idempotent. Older versions are kept for readers in flight and rollback.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.times import MINUTE_SECONDS, add_seconds, utc_format
 from vitrine.operators import metrics as M
-from vitrine.streaming.window_metrics import LATENESS, decoded_stream
+from vitrine.sources.datasets import committed_versions, list_folders
+from vitrine.streaming.window_metrics import LATENESS, METRICS_SCHEMA, decoded_stream
 
 UPDATES = "updates"
 STAGE = "stage"
@@ -46,61 +47,43 @@ def _version(root: str, name: str, batch_id: int) -> str:
 
 
 def _committed(spark: SparkSession, root: str, name: str) -> list[tuple[int, str]]:
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    out = []
-    for status in fs.listStatus(base):
-        n = status.getPath().getName()
-        if n.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append((int(n[2:].split(".")[0]), status.getPath().toString()))
-    return sorted(out)
+    """Batch number and folder of each committed version, oldest first."""
+    folders = committed_versions(spark, f"{root.rstrip('/')}/{name}")
+    return [(int(f.rsplit("v=", 1)[1].split(".")[0]), f) for f in folders]
 
 
-def latest_table(spark: SparkSession, root: str, name: str = TABLE, before: int | None = None):
-    versions = [v for v in _committed(spark, root, name) if before is None or v[0] < before]
-    return versions[-1][1] if versions else None
+def _days(spark: SparkSession, root: str, name: str, before: int | None = None) -> dict[str, str]:
+    """The newest folder of each day, by its date."""
+    return {folder.rsplit("day=", 1)[1]: folder
+            for batch, version in _committed(spark, root, name) if before is None or batch < before
+            for folder in list_folders(spark, version)}
 
 
 def merge_batch(spark: SparkSession, root: str, updates: DataFrame, batch_id: int,
                 step_seconds: int = MINUTE_SECONDS) -> None:
-    """Merge one micro-batch of stage updates into the stage and metrics tables."""
+    """Merge one micro-batch of stage updates into the touched days of both tables."""
     if any(v == batch_id for v, _ in _committed(spark, root, TABLE)):
         return  # replayed batch: already merged
-    # The batch's updates are written once, so every later step reads durable files.
-    saved = [p for v, p in _committed(spark, root, UPDATES) if v == batch_id]
-    if not saved:
+    day = F.date_format("window_start", "yyyy-MM-dd").alias("day")
+    stage_done = [p for v, p in _committed(spark, root, STAGE) if v == batch_id]
+    if not stage_done:
+        # The batch's updates are written once, so every later step reads durable files.
         path = _version(root, UPDATES, batch_id)
         updates.write.parquet(path)
-        saved = [path]
-    updates = spark.read.parquet(saved[0])
-    stage_done = [p for v, p in _committed(spark, root, STAGE) if v == batch_id]
-    if stage_done:
-        stage = spark.read.parquet(stage_done[0])
-    else:
-        prev = latest_table(spark, root, STAGE, before=batch_id)
-        if prev:
-            old = spark.read.parquet(prev)
+        stage = updates = spark.read.schema(updates.schema).parquet(path)
+        stored = _days(spark, root, STAGE, before=batch_id)
+        touched = [stored[r.day] for r in updates.select(day).distinct().collect() if r.day in stored]
+        if touched:
+            old = spark.read.schema(updates.schema).parquet(*touched)
             keys = updates.select("window_start", "view_code")
             kept = old.join(keys, [old["window_start"] == keys["window_start"],
                                    old["view_code"].eqNullSafe(keys["view_code"])], "left_anti")
             stage = kept.unionByName(updates)
-        else:
-            stage = updates
-        path = _version(root, STAGE, batch_id)
-        stage.write.parquet(path)
-        stage = spark.read.parquet(path)
-    touched = updates.select("window_start").distinct()
-    fresh = _metrics_for(stage.join(touched, "window_start"), step_seconds)
-    prev = latest_table(spark, root, TABLE, before=batch_id)
-    if prev:
-        old = spark.read.parquet(prev)
-        table = old.join(touched, "window_start", "left_anti").unionByName(fresh)
-    else:
-        table = fresh
-    table.write.parquet(_version(root, TABLE, batch_id))
+        stage_done = [_version(root, STAGE, batch_id)]
+        stage.select("*", day).write.partitionBy("day").parquet(stage_done[0])
+    stage = spark.read.schema(updates.schema).parquet(stage_done[0])
+    _metrics_for(stage, step_seconds).select("*", day).write.partitionBy("day").parquet(
+        _version(root, TABLE, batch_id))
 
 
 def _metrics_for(stage: DataFrame, step_seconds: int) -> DataFrame:
@@ -122,11 +105,9 @@ def _metrics_for(stage: DataFrame, step_seconds: int) -> DataFrame:
 
 def read_live_table(spark: SparkSession, root: str) -> DataFrame:
     """The current metrics table with ``window_start`` as text, like the batch metrics."""
-    path = latest_table(spark, root)
-    if path is None:
-        return spark.createDataFrame([], "window_start string, window_end string, total_events bigint, "
-                                         "product_view bigint, add_to_cart bigint, purchase bigint, "
-                                         "top_product string, top_5_products string")
-    t = spark.read.parquet(path)
+    days = _days(spark, root, TABLE)
+    if not days:
+        return spark.createDataFrame([], METRICS_SCHEMA)
+    t = spark.read.parquet(*days.values())
     return t.select(utc_format(F.col("window_start"), M.LABEL_PATTERN).alias("window_start"),
                     *[c for c in t.columns if c != "window_start"])
