@@ -1,4 +1,4 @@
-"""Customer features, input drift, recommender evaluation and description vectors."""
+"""Customer features, input drift, recommender evaluation, description vectors and checkouts."""
 
 import datetime as dt
 import re
@@ -9,10 +9,12 @@ import pytest
 
 from compare import assert_same, data_dir, duck
 from vitrine.operators import behaviour as B
+from vitrine.operators import carts as C
 from vitrine.operators import descriptions as DE
 from vitrine.operators import evaluation as EV
 from vitrine.operators import input_drift as ID
 from vitrine.operators.decode import DECODED_CTES
+from vitrine.operators.embeddings import ITEM_VECTORS_CTE
 from vitrine.plans import insight_jobs as IN
 from vitrine.sources.tables import read_table
 
@@ -101,3 +103,42 @@ def test_descriptions_differing_in_case_and_spacing_match(spark):
     products = spark.createDataFrame(rows, "productCode string, productDescription string")
     got = {r.id: np.array(r.embedding) for r in DE.description_vectors(products).collect()}
     assert np.allclose(got["a"], got["b"]) and got["a"].any() and not got["c"].any()
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_checkout_recommendations_match_sql(spark, scale):
+    base = data_dir(scale)
+    assert_same(IN.checkout_recommendations(spark, base), duck(base),
+                C.checkout_recommendations_sql(DECODED_CTES, ITEM_VECTORS_CTE))
+
+
+def _checkout(spark, events):
+    """Items recommended at each checkout offset, for events made up for the test."""
+    rows = [("t", 0, i, 1, kind, code, at) for i, (kind, code, at) in enumerate(events)]
+    shopping = spark.createDataFrame(rows, "topic string, partition int, offset long, customer long, "
+                                           "event_type string, code string, at long")
+    headers = spark.createDataFrame([(7, 1, dt.date(1970, 1, 2))], "orderNumber long, customerNumber long, orderDate date")
+    lines = spark.createDataFrame([(7, "E")], "orderNumber long, productCode string")
+    items = spark.createDataFrame([("A", [1.0, 0.0]), ("B", [0.9, 0.1]), ("C", [0.0, 1.0]), ("D", [0.0, 0.0]),
+                                   ("E", [1.0, 0.1])], "id string, embedding array<float>")
+    found = {}
+    for r in C.recommend_at_checkout(shopping, headers, lines, items).orderBy("offset", "rank").collect():
+        found.setdefault(r.offset, []).append(r.item_id)
+    return found
+
+
+def test_cart_follows_additions_purchases_and_orders(spark):
+    events = [("checkout_started", None, 1), ("add_to_cart", "A", 2), ("checkout_started", None, 2),
+              ("purchase", "A", 3), ("checkout_started", None, 3), ("add_to_cart", "A", 4), ("purchase", "A", 4),
+              ("checkout_started", None, 5), ("add_to_cart", "A", 6), ("add_to_cart", "D", 6),
+              ("checkout_started", None, C.DAY_MICROS)]
+    assert _checkout(spark, events) == {2: ["E", "B", "C"], 10: ["B", "C"]}
+
+
+def test_busy_carts_are_cut_without_changing_results(spark, monkeypatch):
+    events = [(kind, code, at) for at, code in enumerate("ABCABACB")
+              for kind, code in (("add_to_cart", code), ("checkout_started", None))]
+    whole = _checkout(spark, events)
+    for name in ("SLICE_CHECKOUTS", "PART_SPELLS", "BLOCK_ITEMS", "TASK_ROWS"):
+        monkeypatch.setattr(C, name, 1)
+    assert whole and _checkout(spark, events) == whole
