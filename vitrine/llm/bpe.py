@@ -132,7 +132,8 @@ class WordBpe:
     """Encodes and decodes with a word-end BPE vocabulary in ``tokenizers`` JSON form.
 
     Serves vocabularies that normalise to NFC and lower case, drop white space, split by
-    one pattern, map bytes to letters, and mark word ends with a suffix.
+    one pattern, map bytes to letters, and mark word ends with a suffix. Words may end
+    elsewhere than in the ``tokenizers`` library at characters newer than Unicode 15.
     """
 
     def __init__(self, tokenizer_file: str, cached_words: int = CACHED_WORDS):
