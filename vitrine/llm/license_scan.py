@@ -1,14 +1,16 @@
 """Finds licence notices in texts by likeness to licence templates.
 
-Lines, sentences and paragraphs are normalised to lower-case words and compared with the
-templates by the Dice coefficient of their word bigrams, 2 * shared / (a + b). For a
+Lines, sentences, clauses and paragraphs are normalised to lower-case words and compared with
+the templates by the Dice coefficient of their word bigrams, 2 * shared / (a + b). For a
 likeness t, a template of n bigrams can only match a passage of n * t / (2 - t) to
-n * (2 - t) / t bigrams, so passages of other sizes, and templates that share no bigram
-with a passage, are never compared.
+n * (2 - t) / t bigrams and shares n * t / (2 - t) of its own. Passages of other sizes are
+never compared, nor are those without any of a template's longest bigrams, of which it can
+miss only so many. SPDX tags name their licences outright.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -18,37 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.batches import by_text_size
+from vitrine.llm.license_templates import TEMPLATES
 
 MIN_LIKENESS = 0.8
 _WORD = re.compile(r"[^\W_]+")
-_PASSAGES = (re.compile(r"\n"), re.compile(r"(?<=[.!?])\s+|\n"), re.compile(r"\n\s*\n"))
-
-# Common notices, by SPDX identifier.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
-                   "except in compliance with the License."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
-            "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
-            "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
-            "subject to the following conditions:"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
-                     "License."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE "
-                     "file."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-]
+_BREAK = r"\n(?:[^\w\n]*\n)+"  # lines without a letter part paragraphs, in comments too
+# Lines, sentences within lines, paragraphs, sentences over several lines, and their clauses.
+_PASSAGES = tuple(map(re.compile, (r"\n", r"(?<=[.!?])\s+|\n", _BREAK, rf"{_BREAK}|(?<=[.!?])\s+",
+                                   rf"{_BREAK}|(?<=[.!?;])\s+|\s[-\u2013\u2014]+\s|\s\(|\bunder(?: the terms of\b|(?= the\b))"
+                                   r"|\W(?=(?:see|licensed|released)\b)")))
+
+# SPDX-License-Identifier tags hold identifiers joined by operators.
+_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]*[\w+]\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]*[\w+]\)*)*)")
+_OPERATOR = re.compile(r"[ \t]+WITH[ \t]+[\w.+-]+|[ \t]+(?:AND|OR)[ \t]+|[()]+")
+_RANGE = re.compile(r"(-only|-or-later|\+)$")
 
 
 def bigrams(text: str) -> Counter:
@@ -63,9 +48,13 @@ class Matcher:
         self.likeness = likeness
         self.templates = [(name, pairs, pairs.total()) for name, text in templates if (pairs := bigrams(text))]
         self.holders: dict[tuple[str, str], list[int]] = defaultdict(list)
-        for i, (_, pairs, _) in enumerate(self.templates):
-            for pair in pairs:
+        for i, (_, pairs, size) in enumerate(self.templates):
+            missed = size - max(1, math.ceil(size * likeness / (2 - likeness) - 1e-9))
+            for pair in sorted(pairs, key=lambda p: (-len(p[0] + p[1]), p)):  # long words are rare in prose
                 self.holders[pair].append(i)
+                missed -= pairs[pair]
+                if missed < 0:
+                    break
         reach = (2 - likeness) / likeness
         sizes = [size for _, _, size in self.templates]
         self.shortest, self.longest = min(sizes, default=1) / reach, max(sizes, default=0) * reach
@@ -75,11 +64,11 @@ class Matcher:
         # A bigram takes two characters at least.
         if len(passage) < 2 * self.shortest:
             return None
-        pairs = bigrams(passage)
-        size = pairs.total()
-        if not self.shortest <= size <= self.longest:
+        words = _WORD.findall(passage.lower())
+        size = len(words) - 1
+        if not self.shortest <= size <= self.longest or self.holders.keys().isdisjoint(zip(words, words[1:])):
             return None
-        found = None
+        pairs, found = Counter(zip(words, words[1:])), None
         for i in {i for pair in pairs if pair in self.holders for i in self.holders[pair]}:
             name, template, length = self.templates[i]
             if 2 * min(size, length) >= self.likeness * (size + length):
@@ -91,9 +80,18 @@ class Matcher:
     def scan(self, text: str) -> dict[str, tuple[float, str]]:
         """For each licence in a text its likeness and the passage that is most like it."""
         found: dict[str, tuple[float, str]] = {}
+        for tag in _TAG.finditer(text):
+            for name in filter(None, _OPERATOR.split(tag[1])):
+                found.setdefault(_RANGE.sub("", name), (1.0, tag[0]))
         for passage in dict.fromkeys(p for cut in _PASSAGES for p in cut.split(text)):
             if (match := self.best(passage)) and match[1] > found.get(match[0], (0,))[0]:
                 found[match[0]] = match[1], passage.strip()
+        # The three clauses begin with the same sentence as the two.
+        if "BSD-3-Clause" in found and "Redistribution and use" in found.get("BSD-2-Clause", (0, ""))[1]:
+            del found["BSD-2-Clause"]
+        # Parts of a GNU notice name the licence without its version.
+        if any(name.startswith(("GPL-", "LGPL-", "AGPL-")) for name in found):
+            found = {name: match for name, match in found.items() if name not in ("GPL", "LGPL", "AGPL")}
         return found
 
 
