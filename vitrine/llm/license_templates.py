@@ -34,7 +34,7 @@ _NAMES = {
 for _id, (_kind, _version) in _GNU.items():
     _short = _id.split("-")[0]
     _NAMES[_id] = [f"the GNU {_kind} Public License, version {_version}", f"the GNU {_kind} Public License v{_version}",
-                   f"the GNU {_short}, version {_version}", f"the {_short}v{_version}", f"the {_short} v{_version}", f"the {_short}v{_version} License"]
+                   f"the {_short}v{_version}", f"the {_short} v{_version}", f"the {_short}v{_version} License"]
     # Without a version, the name alone.
     _NAMES.setdefault(_short, []).extend([f"the GNU {_kind} Public License", f"the GNU {_short}", f"the {_short}"])
 for _id, _kind in _CREATIVE.items():
@@ -120,6 +120,7 @@ def _templates() -> list[tuple[str, str]]:
             out += [(name, frame.format(call)) for frame in _FRAMES if _tells(frame, call)]
             out += [(name, bare), (name, f"License: {bare}")]
     for name, (kind, version) in _GNU.items():
+        out.append((name, f"GNU {name.split('-')[0]}, version {version}"))
         for thing in ("program", "library") if name.startswith("L") else ("program",):
             start = (f"This {thing} is free software; you can redistribute it and/or modify it under the terms of the GNU "
                      f"{kind} Public License as published by the Free Software Foundation; ")
