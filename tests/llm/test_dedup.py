@@ -149,3 +149,15 @@ def test_substring_dedup_of_odd_rows(spark):
     assert sorted((str(r.doc_id), r.text) for r in out.collect() if r.text) == [("3", "No. Yes. No."), ("4", "No. Yes. No.")]
     assert out.where("text IS NULL").count() == 2
     assert substring_dedup.remove_repeats(table(spark, [])).count() == 0
+
+
+def test_shared_passages_are_cut_alike_wherever_they_start():
+    draw = random.Random(12)
+    words = ["".join(draw.choices("aeioulnrst", k=draw.randint(2, 8))) for _ in range(3_000)]
+    missed = 0
+    for _ in range(500):  # made-up passages without a sentence end, after different words
+        passage = " ".join(draw.choices(words, k=51))
+        one, other = ({digest for _, digest in substring_dedup.span_hashes(
+            " ".join([*draw.choices(words, k=draw.randint(0, 30)), passage, *draw.choices(words, k=9)]))} for _ in range(2))
+        missed += not one & other
+    assert missed == 0

@@ -4,6 +4,9 @@ Every run of ``SPAN`` consecutive sentences is hashed, and equal hashes meet in
 aggregation that keeps a count and the first place. Sentences covered by any later place
 of a repeated run go; the first place keeps its text. Runs are compared by their words, so
 white space doesn't matter.
+
+Sentences of many words are cut where the hash of two words is the smallest nearby. The
+words themselves decide, so a passage is cut alike wherever in a sentence it starts.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -21,35 +25,59 @@ from vitrine.llm.batches import by_text_size
 from vitrine.session import run_dir
 
 SPAN = 3
-# Longer sentences count as several, so that a passage of few long sentences has spans too.
-SENTENCE_WORDS = 16
+# A cut has the smallest hash among this many words on either side, all of its own sentence.
+NEAR_WORDS = 3
+# Pieces without such a cut (one word over and over) are cut after this many words.
+PIECE_WORDS = 12
 # Runs below this many words ("Yes. No. Yes.") repeat by chance and don't count.
 SPAN_WORDS = 6
 _END = re.compile(r"(?<=[.!?])\s+|\n\s*")
-_WORDS = re.compile(r"(?:\S+\s+){%d}" % SENTENCE_WORDS)
+_LAST = 0x10000  # stands for all later characters
+_SPACE = np.array([chr(c).isspace() for c in range(_LAST + 1)])
+_MIX = np.random.default_rng(5).integers(0, 1 << 63, _LAST + 1, np.uint64)
+_MIX[_SPACE] = 0
+
+
+def _pieces(text: str) -> tuple[list[str], list[int]]:
+    """The text in pieces that join to the same text again, and the words in each."""
+    ends = np.array([m.end() for m in _END.finditer(text)], np.int64)
+    codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), _LAST)
+    space = _SPACE[codes]
+    last = space.copy()  # no word goes on after these characters
+    last[ends - 1] = True
+    starts = np.flatnonzero(~space & np.append(True, last)[:-1])
+    size = len(starts)
+    if not size:
+        return [text] if text else [], [0] if text else []
+    sentence = np.searchsorted(ends, starts, "right")
+    first = np.diff(sentence, prepend=-1) > 0
+    words = np.add.reduceat(_MIX[codes], starts)
+    pairs = words + np.where(first, 0, np.roll(words, 1)) * np.uint64(3)
+    pairs = (pairs ^ (pairs >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    if size > 2 * NEAR_WORDS:
+        near, middle = NEAR_WORDS, slice(NEAR_WORDS, size - NEAR_WORDS)
+        lowest = sentence[:size - 2 * near] == sentence[2 * near:]
+        for k in range(1, near + 1):
+            lowest &= pairs[middle] < pairs[near - k:size - near - k]
+            lowest &= pairs[middle] <= pairs[near + k:size - near + k]
+        first[near + 1:size - near + 1] |= lowest
+    place = np.arange(size)
+    first = np.flatnonzero((place - np.maximum.accumulate(np.where(first, place, 0))) % PIECE_WORDS == 0)
+    cuts = [0, *starts[first[1:]].tolist(), len(text)]
+    return [text[a:b] for a, b in zip(cuts, cuts[1:])], np.diff(first, append=size).tolist()
 
 
 def sentences(text: str) -> list[str]:
-    """The text in pieces that join to the same text again."""
-    cuts = [0, *(m.end() for m in _END.finditer(text))]
-    if cuts[-1] < len(text):
-        cuts.append(len(text))
-    out = []
-    for a, b in zip(cuts, cuts[1:]):
-        # A word and its space take two characters at least.
-        while b - a > 2 * SENTENCE_WORDS and (m := _WORDS.match(text, a, b)) and m.end() < b:
-            out.append(text[a:m.end()])
-            a = m.end()
-        out.append(text[a:b])
-    return out
+    """The text in pieces that join to the same text again: sentences, long ones in parts."""
+    return _pieces(text)[0]
 
 
 def span_hashes(text: str) -> Iterator[tuple[int, bytes]]:
     """Place and 16-byte hash of every run of consecutive sentences."""
-    words = [s.split() for s in sentences(text)]
-    joined = [" ".join(w) for w in words]
-    for i in range(len(words) - SPAN + 1):
-        if sum(map(len, words[i:i + SPAN])) >= SPAN_WORDS:
+    pieces, words = _pieces(text)
+    joined = [" ".join(s.split()) for s in pieces]
+    for i in range(len(pieces) - SPAN + 1):
+        if sum(words[i:i + SPAN]) >= SPAN_WORDS:
             yield i, xxhash.xxh3_128_digest("\n".join(joined[i:i + SPAN]))
 
 
