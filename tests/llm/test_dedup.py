@@ -161,3 +161,12 @@ def test_shared_passages_are_cut_alike_wherever_they_start():
             " ".join([*draw.choices(words, k=draw.randint(0, 30)), passage, *draw.choices(words, k=9)]))} for _ in range(2))
         missed += not one & other
     assert missed == 0
+
+
+def test_passages_without_spaces_have_spans():
+    draw = random.Random(13)
+    for first in (0x4E00, 0x3042, 0x0E01):  # random characters, made up for the test
+        before, passage, after = ("".join(chr(first + draw.randrange(40)) for _ in range(k)) for k in (18, 150, 9))
+        one, other = ({d for _, d in substring_dedup.span_hashes(t + passage + after[:3])} for t in (before, after))
+        assert one & other
+    assert substring_dedup.sentences("你好。再见！“好。”") == ["你好。", "再见！", "“好。”"]

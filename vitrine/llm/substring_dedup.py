@@ -31,11 +31,16 @@ NEAR_WORDS = 3
 PIECE_WORDS = 12
 # Runs below this many words ("Yes. No. Yes.") repeat by chance and don't count.
 SPAN_WORDS = 6
-_END = re.compile(r"(?<=[.!?])\s+|\n\s*")
+_END = re.compile(r"(?<=[.!?])\s+|[。！？｡।॥؟۔።។။།]+[」』”’）]*\s*|\n\s*")
 _LAST = 0x10000  # stands for all later characters
 _SPACE = np.array([chr(c).isspace() for c in range(_LAST + 1)])
 _MIX = np.random.default_rng(5).integers(0, 1 << 63, _LAST + 1, np.uint64)
 _MIX[_SPACE] = 0
+# Scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = np.zeros(_LAST + 1, bool)
+for _first, _end in ((0xE00, 0x10A0), (0x1780, 0x1800), (0x3001, 0x3130), (0x31F0, 0x3200), (0x3400, 0xA000),
+                     (0xF900, 0xFB00), (0xFF66, 0xFFA0), (_LAST, _LAST + 1)):
+    _UNSPACED[_first:_end] = True
 
 
 def _pieces(text: str) -> tuple[list[str], list[int]]:
@@ -43,7 +48,8 @@ def _pieces(text: str) -> tuple[list[str], list[int]]:
     ends = np.array([m.end() for m in _END.finditer(text)], np.int64)
     codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), _LAST)
     space = _SPACE[codes]
-    last = space.copy()  # no word goes on after these characters
+    # No word goes on after these characters. Without spaces, half of all characters end one.
+    last = space | (_UNSPACED[codes] & (codes % 2 == 0))
     last[ends - 1] = True
     starts = np.flatnonzero(~space & np.append(True, last)[:-1])
     size = len(starts)
