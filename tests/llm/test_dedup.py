@@ -170,3 +170,13 @@ def test_passages_without_spaces_have_spans():
         one, other = ({d for _, d in substring_dedup.span_hashes(t + passage + after[:3])} for t in (before, after))
         assert one & other
     assert substring_dedup.sentences("你好。再见！“好。”") == ["你好。", "再见！", "“好。”"]
+
+
+def test_rows_are_dropped_one_by_one_whatever_their_ids(spark):
+    docs = table(spark, [(None, "a b"), (None, "own text"), (1, "a b"), (1, "a b"), (1, "other"), (0, "other")]).repartition(3)
+    for drop in (exact_dedup.drop_copies, simhash.keep_one_of_each):
+        kept = sorted((str(r.doc_id), r.text) for r in drop(docs).collect())
+        assert kept == [("0", "other"), ("1", "a b"), ("None", "own text")]
+    passage = "One red fox runs. Two blue birds sing. Three grey cats sleep."
+    left = substring_dedup.remove_repeats(table(spark, [(7, passage), (7, passage), (7, "Own words.")])).collect()
+    assert sorted(r.text for r in left) == ["", "One red fox runs. Two blue birds sing. Three grey cats sleep.", "Own words."]

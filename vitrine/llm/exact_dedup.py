@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.row_keys import first_of_each, keyed_texts, store_rows
 from vitrine.session import run_dir
 
 FINGERPRINT_BITS = 48
@@ -172,6 +173,11 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, without the rows that ``find_copies`` drops."""
-    dropped = find_copies(docs).where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """``docs`` with all its columns, of equal texts only one row.
+
+    The smallest ``doc_id`` stays, and one row of those that repeat it. A row without
+    ``doc_id`` stays only if no equal text has one.
+    """
+    rows = store_rows(docs, "exact_dedup_rows")
+    copies = find_copies(keyed_texts(rows))
+    return first_of_each(rows, copies.select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group")))

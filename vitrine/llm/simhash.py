@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.batches import by_text_size
 from vitrine.llm.components import connected_components, local_components
+from vitrine.llm.row_keys import first_of_each, keyed_texts, store_rows
 from vitrine.session import run_dir
 
 SHINGLE_WORDS = 4
@@ -163,7 +164,10 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS,
 
 def keep_one_of_each(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS,
                      max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with all its columns, of each group of near-duplicates only the smallest ``doc_id``."""
-    dropped = (near_duplicates(docs, words_per_shingle, max_distance).where("doc_id <> component_id")
-               .select(F.col("doc_id").alias("dropped_id")).distinct())
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``docs`` with all its columns, of each group of near-duplicates only one row.
+
+    The smallest ``doc_id`` stays; a row without one only if no other of its group has one.
+    """
+    rows = store_rows(docs, "simhash_rows")
+    near = near_duplicates(keyed_texts(rows), words_per_shingle, max_distance)
+    return first_of_each(rows, near.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.batches import by_text_size
+from vitrine.llm.row_keys import store_rows
 from vitrine.session import run_dir
 
 SPAN = 3
@@ -90,35 +91,37 @@ def span_hashes(text: str) -> Iterator[tuple[int, bytes]]:
 def _spans(texts: DataFrame) -> DataFrame:
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
-            ids, places, high, low = [], [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            ids, keys, places, high, low = [], [], [], [], []
+            for doc_id, key, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row_key", "text"))):
                 for place, digest in span_hashes(text):
                     ids.append(doc_id)
+                    keys.append(key)
                     places.append(place)
                     high.append(int.from_bytes(digest[:8], "little", signed=True))
                     low.append(int.from_bytes(digest[8:12], "little", signed=True))
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(places, pa.int32()),
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(places, pa.int32()),
                                    pa.array(high, pa.int64()), pa.array(low, pa.int32())],
-                                  ["doc_id", "place", "high", "low"])
+                                  ["doc_id", "row_key", "place", "high", "low"])
 
-    return texts.mapInArrow(hash_texts, "doc_id long, place int, high long, low int")
+    return texts.mapInArrow(hash_texts, "doc_id long, row_key long, place int, high long, low int")
 
 
-def repeated_places(docs: DataFrame) -> DataFrame:
-    """``doc_id, places``: in each document, where the later copies of repeated runs start.
+def repeated_places(rows: DataFrame) -> DataFrame:
+    """``row_key, places``: in each of the stored rows, where the later copies of repeated runs start.
 
     Hashes and repeated runs are stored before they are joined: the texts are split once, and
     with a shuffle of its own on either side the join can divide a run that many texts hold.
     """
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "substring_dedup")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    spark, folder = rows.sparkSession, run_dir(rows.sparkSession, "substring_dedup")
+    texts = rows.select(F.col("row.doc_id").cast("long").alias("doc_id"), "row_key",
+                        F.coalesce("row.text", F.lit("")).alias("text"))
     _spans(texts).write.parquet(f"{folder}/spans")
     spans = spark.read.parquet(f"{folder}/spans")
-    (spans.groupBy("high", "low").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "place")).alias("first"))
+    (spans.groupBy("high", "low").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "row_key", "place")).alias("first"))
      .where("copies > 1").select("high", "low", "first").write.parquet(f"{folder}/repeated"))
     later = (spans.join(spark.read.parquet(f"{folder}/repeated"), ["high", "low"])
-             .where(~F.struct("doc_id", "place").eqNullSafe(F.col("first"))))
-    return later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+             .where("row_key <> first.row_key OR place <> first.place"))
+    return later.groupBy("row_key").agg(F.collect_set("place").alias("places"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -128,7 +131,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``doc_id`` keeps a shared passage. Every row is returned: a text that holds nothing new
     becomes empty, one without repeats stays as it is, null included. A column ``n_chars``
     is kept in step with the text; all others pass unchanged. Rows that share a ``doc_id``
-    count as one document and lose the same sentences; a null ``doc_id`` sorts first.
+    are documents of their own, in any order; a null ``doc_id`` sorts first.
     """
     @F.pandas_udf("string")
     def without(texts: pd.Series, places: pd.Series) -> pd.Series:
@@ -140,9 +143,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    # The row travels as one value, so that no column of its own can clash with the join's.
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("row_id"))
-    marked = rows.join(repeated_places(docs), F.col("row_id").eqNullSafe(F.col("doc_id")), "left")
+    rows = store_rows(docs, "substring_dedup_rows")
+    marked = rows.join(repeated_places(rows), "row_key", "left")
     cleaned = marked.select("row", F.when(F.col("places").isNull(), F.col("row.text"))
                             .otherwise(without("row.text", "places")).alias("text"))
     new = {"text": F.col("text")}
