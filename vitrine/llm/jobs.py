@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (boosted_rules, bpe, exact_dedup, license_scan, packing, preference, simhash,
-                         substring_dedup, token_files, warc)
+from vitrine.llm import (boosted_rules, bpe, exact_dedup, fill_in_middle, license_scan, main_text, packing, preference,
+                         simhash, substring_dedup, token_files, warc, whitening)
 from vitrine.session import run_dir
 
 WORD_BPE, WORD_BPE_END = "word_bpe_49k.json", 2
@@ -90,3 +90,19 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the quality of all documents."""
     return preference.score_quality(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def middle_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training and give digests of the new and the restored text."""
+    return fill_in_middle.rearrange(_table(spark, base_dir, "documents")).drop("output")
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whiten all embeddings."""
+    return whitening.whiten(_table(spark, base_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    return main_text.extract_main_text(_table(spark, base_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
