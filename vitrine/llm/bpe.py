@@ -14,8 +14,10 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +25,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from vitrine.llm import storage
 from vitrine.llm.batches import by_text_size
+from vitrine.llm.words import WordCache
 
 CACHED_WORDS = 400_000
 NONE = np.iinfo(np.int64).max
+_BREAK = "\x0b"  # white space, so it never belongs to a word; it keeps joined texts apart
 
 
 def byte_letters() -> list[str]:
@@ -120,6 +125,19 @@ class MergeTrees:
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
+def newer_letters(tokenizer_file: str) -> frozenset[str]:
+    """Letters and digits to ``regex`` that the ``tokenizers`` library, with an older Unicode, takes for signs.
+
+    Only characters that Python doesn't know either can be such; the library is asked for each.
+    """
+    every = "".join(chr(c) for c in range(0x80, 0x110000) if not 0xD800 <= c < 0xE000)
+    unknown = [c for c in regex.findall(r"[\p{L}\p{N}]", every) if unicodedata.category(c) == "Cn"]
+    split = Tokenizer.from_file(tokenizer_file).pre_tokenizer.pre_tokenize_str
+    # A sign ends a word before it, as a digit does; but two signs stay together.
+    parts = Counter(start // 6 for _, (start, _) in split(" ".join(f"a{c}{c}a " for c in unknown)))
+    return frozenset(c for k, c in enumerate(unknown) if parts[k] == 3)
+
+
 class Encoded(NamedTuple):
     """A word's decimal ids and their decoded text, each joined by single spaces."""
 
@@ -132,8 +150,7 @@ class WordBpe:
     """Encodes and decodes with a word-end BPE vocabulary in ``tokenizers`` JSON form.
 
     Serves vocabularies that normalise to NFC and lower case, drop white space, split by
-    one pattern, map bytes to letters, and mark word ends with a suffix. Words may end
-    elsewhere than in the ``tokenizers`` library at characters newer than Unicode 15.
+    one pattern, map bytes to letters, and mark word ends with a suffix.
     """
 
     def __init__(self, tokenizer_file: str, cached_words: int = CACHED_WORDS):
@@ -146,54 +163,78 @@ class WordBpe:
             self.names[i] = name
         end = model["end_of_word_suffix"] or ""
         letters = byte_letters()
-        self.inner = [vocabulary[c] for c in letters]
-        self.final = [vocabulary[c + end] for c in letters]
+        self.inner = np.array([vocabulary[c] for c in letters])
+        self.final = np.array([vocabulary[c + end] for c in letters])
         merges = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
         self.trees = MergeTrees(np.array([[vocabulary[a], vocabulary[b]] for a, b in merges]),
                                 np.array([vocabulary[a + b] for a, b in merges]))
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         # Python's \s holds U+001C to U+001F, which the vocabulary's doesn't.
-        self.pattern = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+        pattern = split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
+        self.pattern = regex.compile(f"{_BREAK}|{pattern}")
+        self.newer = newer_letters(tokenizer_file)
+        self.plain_pattern = pattern
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.limit = cached_words
-        self.cache: dict[str, Encoded] = {}
-
-    def _symbols(self, text: str) -> Iterator[list[int]]:
-        """The byte symbols of each word of a piece without special tokens."""
-        if not text.isascii():
+        self.pieces = WordCache(cached_words)
+        self.words = WordCache(cached_words)
+
+    @cached_property
+    def older_pattern(self) -> regex.Pattern:
+        """The pattern for texts that hold newer letters; few do."""
+        listed = "".join(f"\\U{ord(c):08X}" for c in sorted(self.newer))
+        older = re.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{listed}]]", self.plain_pattern)
+        return regex.compile(f"(?V1){_BREAK}|{older}")
+
+    def _split(self, texts: list[str]) -> list[list[str]]:
+        """The lower-case words of each text, all texts at once; none holds a special token or ``_BREAK``."""
+        joined = _BREAK.join(texts)
+        if not joined.isascii():
             # Capital sigma becomes the plain small one everywhere, as in a letter-by-letter mapping.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        for word in self.pattern.findall(text.lower()):
-            data = word.encode()
-            yield [*(self.inner[b] for b in data[:-1]), self.final[data[-1]]]
+            joined = unicodedata.normalize("NFC", joined).replace("Σ", "σ")
+        pattern = self.pattern if joined.isascii() or self.newer.isdisjoint(joined) else self.older_pattern
+        found: list[list[str]] = [[]]
+        for word in pattern.findall(joined.lower()):
+            if word == _BREAK:
+                found.append([])
+            else:
+                found[-1].append(word)
+        return found
+
+    def _encode_words(self, words: set[str]) -> None:
+        new = self.words.missing(words)
+        if not new:
+            return
+        data = [word.encode() for word in new]
+        codes, ends = np.frombuffer(b"".join(data), np.uint8), np.cumsum([len(d) for d in data])
+        symbols = self.inner[codes]
+        symbols[ends - 1] = self.final[codes[ends - 1]]
+        symbols = symbols.tolist()
+        for word, ids in zip(new, self.trees.merge([symbols[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())])):
+            self.words.recent[word] = Encoded(" ".join(map(str, ids)), self.decode(ids), len(ids))
 
     def _learn(self, pieces: set[str]) -> None:
-        new = list(pieces.difference(self.cache))
-        if len(self.cache) + len(new) > self.limit:
-            self.cache.clear()
-            new = list(pieces)
-        words: list[list[int]] = []
-        plans: list[list[int]] = []  # for each piece, places in words, or -1 - id for a special token
-        for piece in new:
-            plan: list[int] = []
-            for part in self.specials.split(piece) if self.specials else [piece]:
-                if part in self.special:
-                    plan.append(-1 - self.special[part])
-                else:
-                    for symbols in self._symbols(part):
-                        plan.append(len(words))
-                        words.append(symbols)
-            plans.append(plan)
-        merged = self.trees.merge(words)
-        for piece, plan in zip(new, plans):
-            ids = [i for k in plan for i in (merged[k] if k >= 0 else [-1 - k])]
-            self.cache[piece] = Encoded(" ".join(map(str, ids)), self.decode(ids), len(ids))
+        new = self.pieces.missing(pieces)
+        joined = _BREAK.join(new)
+        odd = []
+        if joined.count(_BREAK) >= len(new) or self.specials and self.specials.search(joined):
+            odd = [p for p in new if _BREAK in p or self.specials and self.specials.search(p)]
+        plain = list(set(new).difference(odd)) if odd else new
+        split: list[list[str | int]] = self._split(plain) if plain else []
+        for piece in odd:  # a special token is given by its id
+            parts = self.specials.split(piece) if self.specials else [piece]
+            split.append([w for part in parts for w in (
+                [self.special[part]] if part in self.special else chain(*self._split(part.split(_BREAK))))])
+        self._encode_words({word for words in split for word in words if isinstance(word, str)})
+        for piece, words in zip([*plain, *odd], split):
+            coded = [self.words.recent[w] if isinstance(w, str) else Encoded(str(w), self.names[w], 1) for w in words]
+            self.pieces.recent[piece] = coded[0] if len(coded) == 1 else Encoded(
+                " ".join([c.ids for c in coded]), " ".join([c.decoded for c in coded]), sum(c.count for c in coded))
 
     def encode(self, texts: list[str]) -> list[list[Encoded]]:
         """The encoded words of each text. White space never reaches a token, so any single space may cut."""
         split = [text.split(" ") for text in texts]
         self._learn({piece for pieces in split for piece in pieces})
-        return [[e for e in map(self.cache.__getitem__, pieces) if e.count] for pieces in split]
+        return [[e for e in map(self.pieces.recent.__getitem__, pieces) if e.count] for pieces in split]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens of ``ids`` joined by single spaces, special tokens included."""

@@ -23,10 +23,33 @@ ID_BYTES = 4
 _CUT = re.compile(r"(?<=\S) ")
 
 
+class WordCache:
+    """Values of up to ``limit`` words, from which words that don't come back drop out.
+
+    ``recent`` holds the words seen lately. Once it has half of the limit, it starts anew
+    and takes a word over from before when the word is seen again.
+    """
+
+    def __init__(self, limit: int):
+        self.limit = limit
+        self.recent: dict = {}
+        self.before: dict = {}
+
+    def missing(self, words: set[str]) -> list[str]:
+        """Those of ``words`` that need a value; all others are in ``recent`` then."""
+        new = words.difference(self.recent)
+        if len(self.recent) + len(new) > self.limit // 2:
+            self.recent, self.before = {}, self.recent
+            new = words
+        before = self.before
+        self.recent.update([(w, before[w]) for w in new if w in before])
+        return [w for w in new if w not in before]
+
+
 class WordEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
-    ``cached_words`` bounds the memory; a full cache starts anew.
+    ``cached_words`` bounds the memory.
     """
 
     def __init__(self, tokenizer_file: str, cached_words: int = CACHED_WORDS):
@@ -35,22 +58,18 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.limit = cached_words
-        self.cache: dict[str, bytes | None] = {}
+        self.cache = WordCache(cached_words)
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        new = list(words.difference(self.cache))
-        if len(self.cache) + len(new) > self.limit:
-            self.cache.clear()
-            new = list(words)
+        new = self.cache.missing(words)
         # A word stands for itself and the space before it. None marks a word that
         # is empty or ends in white space: there the text needs the careful cut.
-        self.cache.update(zip(new, self._encode([" " + w for w in new])))
-        self.cache.update((w, None) for w in new if not w or w[-1].isspace())
+        self.cache.recent.update(zip(new, self._encode([" " + w for w in new])))
+        self.cache.recent.update((w, None) for w in new if not w or w[-1].isspace())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.split(" ") for text in texts]
@@ -62,16 +81,16 @@ class WordEncoder:
                 out.append(self._careful(text))
                 continue
             try:
-                out.append(head + b"".join(map(self.cache.__getitem__, words[1:])))
+                out.append(head + b"".join(map(self.cache.recent.__getitem__, words[1:])))
             except TypeError:
                 out.append(self._careful(text))
         return out
 
     def _careful(self, text: str) -> bytes:
         first, *rest = _CUT.split(text)
-        missing = [w for w in dict.fromkeys(rest) if self.cache.get(w) is None]
+        missing = [w for w in dict.fromkeys(rest) if self.cache.recent.get(w) is None]
         own = dict(zip(missing, self._encode([" " + w for w in missing])))
-        return self._encode([first])[0] + b"".join(own[w] if w in own else self.cache[w] for w in rest)
+        return self._encode([first])[0] + b"".join(own[w] if w in own else self.cache.recent[w] for w in rest)
 
 
 @lru_cache(maxsize=2)
