@@ -2,7 +2,8 @@
 
 Bad documents go first, then exact and near copies, then passages that earlier documents
 hold; what remains is packed. Every stage is written as Parquet to shared storage and the
-next one reads it from there, so a lost executor repeats one stage at most.
+next one reads it from there, so a lost executor repeats one stage at most. That is also
+why stages can tell rows apart by their place in a file.
 """
 
 from __future__ import annotations
@@ -20,17 +21,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each exact text."""
-    return exact_dedup.drop_copies(docs)
+    return exact_dedup.drop_copies(docs, in_files=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return simhash.keep_one_of_each(docs)
+    return simhash.keep_one_of_each(docs, in_files=True)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without passages that earlier ones hold."""
-    return substring_dedup.remove_repeats(docs)
+    return substring_dedup.remove_repeats(docs, in_files=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -116,6 +116,36 @@ def test_sentences_join_to_the_text():
         assert "".join(substring_dedup.sentences(text)) == text
 
 
+def longest_shared_run(text, earlier):
+    """The most words in a row that ``text`` shares with any earlier text, by comparing word by word."""
+    best, words = 0, text.split()
+    for other in earlier:
+        runs = [0] * (len(words) + 1)
+        for word in other.split():
+            runs = [0] + [runs[i] + 1 if words[i] == word else 0 for i in range(len(words))]
+            best = max(best, *runs)
+    return best
+
+
+def test_long_repeats_go_and_short_ones_stay(spark):
+    """Against plain word-by-word comparison, which knows nothing of sentences or hashes."""
+    draw = random.Random(21)
+    word = lambda: "".join(draw.choices("aeioulnrst", k=draw.randint(3, 8)))
+    prose = lambda n: " ".join(word() + draw.choice(["", "", "", "", ",", ".", ".\n"]) for _ in range(n))
+    long, short = [prose(60) for _ in range(4)], [prose(12) for _ in range(4)]
+    texts = [(i, " ".join([prose(draw.randint(0, 40)), draw.choice(long if i % 2 else short), prose(draw.randint(0, 40))]))
+             for i in range(60)]
+    texts.append((60, prose(30_000) + " " + long[0]))
+    out = {r.doc_id: r.text for r in substring_dedup.remove_repeats(table(spark, texts)).collect()}
+    for i, text in texts:
+        shared = longest_shared_run(text, [t for _, t in texts[:i]]) if i < 60 else 60
+        gone = len(text.split()) - len(out[i].split())
+        if shared > 50:
+            assert 30 <= gone <= shared + 1 and longest_shared_run(out[i], long) < 30
+        else:
+            assert out[i] == text
+
+
 def brute_force(texts):
     """Each text without the sentences of any run that an earlier place holds."""
     seen, out = set(), {}

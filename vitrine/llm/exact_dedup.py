@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.row_keys import first_of_each, keyed_texts, store_rows
+from vitrine.llm.row_keys import first_of_each, keyed_rows, keyed_texts
 from vitrine.session import run_dir
 
 FINGERPRINT_BITS = 48
@@ -172,12 +172,13 @@ def find_copies(docs: DataFrame) -> DataFrame:
          | F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256")
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
+def drop_copies(docs: DataFrame, in_files: bool = False) -> DataFrame:
     """``docs`` with all its columns, of equal texts only one row.
 
     The smallest ``doc_id`` stays, and one row of those that repeat it. A row without
-    ``doc_id`` stays only if no equal text has one.
+    ``doc_id`` stays only if no equal text has one. ``in_files``: see ``keyed_rows``.
     """
-    rows = store_rows(docs, "exact_dedup_rows")
-    copies = find_copies(keyed_texts(rows))
-    return first_of_each(rows, copies.select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group")))
+    rows = keyed_rows(docs, "exact_dedup_rows", in_files)
+    copies = find_copies(keyed_texts(rows)).where("group_size > 1")
+    return first_of_each(rows, copies.select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group")),
+                         "exact_dedup_copies")

@@ -37,9 +37,8 @@ def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents without passages that an earlier document holds, and the characters that went."""
-    docs = _table(spark, base_dir, "documents").select("doc_id", "text", F.length("text").alias("chars_before"))
-    return (substring_dedup.remove_repeats(docs)
-            .select("doc_id", "text", (F.col("chars_before") - F.length("text")).alias("removed_chars")))
+    cleaned = substring_dedup.clean_texts(_table(spark, base_dir, "documents"), in_files=True)
+    return cleaned.select("row.doc_id", "text", (F.length("row.text") - F.length("text")).alias("removed_chars"))
 
 
 def token_corpus(spark: SparkSession, base_dir: str) -> DataFrame:

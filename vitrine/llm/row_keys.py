@@ -1,4 +1,4 @@
-"""Rows under stored unique keys, for operators that must tell rows apart whatever their ids."""
+"""Rows under unique keys, for operators that must tell rows apart whatever their ids."""
 
 from __future__ import annotations
 
@@ -7,15 +7,27 @@ from pyspark.sql import functions as F
 
 from vitrine.session import run_dir
 
+_FILE_ROWS = 1 << 40  # more rows than any file holds
 
-def store_rows(docs: DataFrame, job: str) -> DataFrame:
+
+def keyed_rows(docs: DataFrame, job: str, in_files: bool = False) -> DataFrame:
     """``row_key, row``: each row as one value, so that no column of its own can clash with others.
 
-    The keys are stored with the rows, since a second reading could number them otherwise.
+    A key must be the same at every reading. With ``in_files``, ``docs`` is a table as read
+    from files, perhaps filtered: its rows are numbered by their file and place there.
+    Any other rows are stored once more, with their keys.
     """
-    folder = run_dir(docs.sparkSession, job)
-    docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    spark = docs.sparkSession
+    if not in_files:
+        folder = run_dir(spark, job)
+        docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")).write.parquet(folder)
+        return spark.read.parquet(folder)
+    # As many names as there are files, which the driver lists for every scan.
+    names = [r[0] for r in docs.select("_metadata.file_path").distinct().orderBy("file_path").collect()]
+    files = spark.createDataFrame(list(enumerate(names)), "file_number long, file_path string")
+    placed = docs.select(F.struct("*").alias("row"), "_metadata.file_path", "_metadata.row_index")
+    return placed.join(files, "file_path").select(
+        (F.col("file_number") * F.lit(_FILE_ROWS) + F.col("row_index")).alias("row_key"), "row")
 
 
 def keyed_texts(rows: DataFrame) -> DataFrame:
@@ -23,9 +35,17 @@ def keyed_texts(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("row_key").alias("doc_id"), F.col("row.text").alias("text"))
 
 
-def first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Of each group in ``groups (row_key, group)`` the row of smallest ``doc_id``; a null one comes last."""
+def first_of_each(rows: DataFrame, groups: DataFrame, job: str) -> DataFrame:
+    """``rows`` without their keys, of each group in ``groups (row_key, group)`` only one.
+
+    The row of smallest ``doc_id`` stays; a null one comes last. Only the keys of rows that go
+    are joined with the rows. They are stored first, so Spark knows their size and can spare
+    the rows a shuffle where few go.
+    """
     ids = rows.select("row_key", F.col("row.doc_id").cast("long").alias("doc_id"))
     order = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "row_key")
-    first = ids.join(groups, "row_key").groupBy("group").agg(F.min(order).alias("first")).select("first.row_key")
-    return rows.join(first, "row_key", "left_semi").select("row.*")
+    first = (ids.join(groups, "row_key").groupBy("group").agg(F.min(order)["row_key"].alias("first"), F.count("*").alias("size"))
+             .where("size > 1"))
+    spark, folder = rows.sparkSession, run_dir(rows.sparkSession, job)
+    groups.join(first, "group").where("row_key <> first").select("row_key").write.parquet(folder)
+    return rows.join(spark.read.parquet(folder), "row_key", "left_anti").select("row.*")

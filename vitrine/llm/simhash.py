@@ -19,12 +19,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.batches import by_text_size
 from vitrine.llm.components import connected_components, local_components
-from vitrine.llm.row_keys import first_of_each, keyed_texts, store_rows
+from vitrine.llm.row_keys import first_of_each, keyed_rows, keyed_texts
 from vitrine.session import run_dir
 
 SHINGLE_WORDS = 4
@@ -105,8 +105,12 @@ def close_links(prints: DataFrame, radius: int = MAX_DISTANCE, block_rows: int =
                      for i, m in enumerate(covering_masks(radius))])
     bucket = ["mask", "kept"]
     filed = (prints.select("node", "fingerprint", F.explode(keys).alias("key"))
-             .select("node", "fingerprint", "key.*")
-             .withColumn("size", F.count("*").over(Window.partitionBy(*bucket))).where("size > 1"))
+             .select("node", "fingerprint", "key.*"))
+    # Nearly all buckets hold one fingerprint. With the others stored, Spark can tell whether
+    # their list is small enough to spare the fingerprints a shuffle.
+    spark, folder = prints.sparkSession, run_dir(prints.sparkSession, "simhash_buckets")
+    filed.groupBy(*bucket).agg(F.count("*").alias("size")).where("size > 1").write.parquet(folder)
+    filed = filed.join(spark.read.parquet(folder), bucket)
     blocks = F.ceil(F.col("size") / block_rows).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     filed = (filed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -163,11 +167,13 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS,
 
 
 def keep_one_of_each(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS,
-                     max_distance: int = MAX_DISTANCE) -> DataFrame:
+                     max_distance: int = MAX_DISTANCE, in_files: bool = False) -> DataFrame:
     """``docs`` with all its columns, of each group of near-duplicates only one row.
 
     The smallest ``doc_id`` stays; a row without one only if no other of its group has one.
+    ``in_files``: see ``keyed_rows``.
     """
-    rows = store_rows(docs, "simhash_rows")
+    rows = keyed_rows(docs, "simhash_rows", in_files)
     near = near_duplicates(keyed_texts(rows), words_per_shingle, max_distance)
-    return first_of_each(rows, near.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")))
+    return first_of_each(rows, near.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")),
+                         "simhash_copies")

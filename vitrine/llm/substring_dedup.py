@@ -2,8 +2,8 @@
 
 Every run of ``SPAN`` consecutive sentences is hashed, and equal hashes meet in one global
 aggregation that keeps a count and the first place. Sentences covered by any later place
-of a repeated run go; the first place keeps its text. Runs are compared by their words, so
-white space doesn't matter.
+of a repeated run go where they make up a passage; the first place keeps its text. Runs are
+compared by their words, so white space doesn't matter.
 
 Sentences of many words are cut where the hash of two words is the smallest nearby. The
 words themselves decide, so a passage is cut alike wherever in a sentence it starts.
@@ -12,7 +12,8 @@ words themselves decide, so a passage is cut alike wherever in a sentence it sta
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.batches import by_text_size
-from vitrine.llm.row_keys import store_rows
+from vitrine.llm.row_keys import keyed_rows
 from vitrine.session import run_dir
 
 SPAN = 3
@@ -32,6 +33,9 @@ NEAR_WORDS = 3
 PIECE_WORDS = 12
 # Runs below this many words ("Yes. No. Yes.") repeat by chance and don't count.
 SPAN_WORDS = 6
+# Covered sentences in a row go if they hold so many words in all, or make up the whole text.
+# Shorter ones are turns of phrase and notices, which separate authors write alike.
+PASSAGE_WORDS = 30
 _END = re.compile(r"(?<=[.!?])\s+|[。！？｡।॥؟۔።។။།]+[」』”’）]*\s*|\n\s*")
 _LAST = 0x10000  # stands for all later characters
 _SPACE = np.array([chr(c).isspace() for c in range(_LAST + 1)])
@@ -107,46 +111,67 @@ def _spans(texts: DataFrame) -> DataFrame:
 
 
 def repeated_places(rows: DataFrame) -> DataFrame:
-    """``row_key, places``: in each of the stored rows, where the later copies of repeated runs start.
+    """``row_key, places``: in each of the keyed rows, where the later copies of repeated runs start.
 
-    Hashes and repeated runs are stored before they are joined: the texts are split once, and
-    with a shuffle of its own on either side the join can divide a run that many texts hold.
+    Most runs occur once. A first count of half hashes finds them with little to shuffle;
+    only what remains is compared in full. Each step is stored, so texts are split once and
+    Spark joins by known sizes.
     """
     spark, folder = rows.sparkSession, run_dir(rows.sparkSession, "substring_dedup")
+
+    def stored(part: DataFrame, name: str) -> DataFrame:
+        part.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     texts = rows.select(F.col("row.doc_id").cast("long").alias("doc_id"), "row_key",
                         F.coalesce("row.text", F.lit("")).alias("text"))
-    _spans(texts).write.parquet(f"{folder}/spans")
-    spans = spark.read.parquet(f"{folder}/spans")
-    (spans.groupBy("high", "low").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "row_key", "place")).alias("first"))
-     .where("copies > 1").select("high", "low", "first").write.parquet(f"{folder}/repeated"))
-    later = (spans.join(spark.read.parquet(f"{folder}/repeated"), ["high", "low"])
+    spans = stored(_spans(texts), "spans")
+    common = stored(spans.groupBy("high").agg(F.count("*").alias("copies")).where("copies > 1").select("high"), "common")
+    spans = stored(spans.join(common, "high"), "candidates")
+    repeated = stored(spans.groupBy("high", "low")
+                      .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "row_key", "place")).alias("first"))
+                      .where("copies > 1").select("high", "low", "first"), "repeated")
+    later = (spans.join(repeated, ["high", "low"])
              .where("row_key <> first.row_key OR place <> first.place"))
-    return later.groupBy("row_key").agg(F.collect_set("place").alias("places"))
+    return stored(later.groupBy("row_key").agg(F.collect_set("place").alias("places")), "places")
+
+
+def _remaining(text: str, places: Iterable[int]) -> str:
+    """The text without the passages that runs from ``places`` on cover."""
+    pieces, words = _pieces(text)
+    covered = {i + k for i in places for k in range(SPAN)}
+    kept = []
+    for gone, passage in groupby(range(len(pieces)), covered.__contains__):
+        passage = list(passage)
+        if not gone or len(passage) < len(pieces) and sum(words[i] for i in passage) < PASSAGE_WORDS:
+            kept += [pieces[i] for i in passage]
+    return "".join(kept)
+
+
+def clean_texts(docs: DataFrame, in_files: bool = False) -> DataFrame:
+    """``row, text``: each row of ``docs`` as one value, and its text without repeats (see ``remove_repeats``)."""
+    @F.pandas_udf("string")
+    def without(texts: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else _remaining(t, p) for t, p in zip(texts, places)], dtype=object)
+
+    rows = keyed_rows(docs, "substring_dedup_rows", in_files)
+    marked = rows.join(repeated_places(rows), "row_key", "left")
+    # Python computes the column for every row, so rows without repeats send it no text.
+    touched = F.when(F.col("places").isNotNull(), F.col("row.text"))
+    return marked.select("row", F.coalesce(without(touched, "places"), F.col("row.text")).alias("text"))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, its ``text`` without sentences that repeat earlier ones.
+def remove_repeats(docs: DataFrame, in_files: bool = False) -> DataFrame:
+    """``docs`` with all its columns, its ``text`` without passages that repeat earlier ones.
 
     Places are ordered by ``doc_id``, then by position, so the document of smallest
     ``doc_id`` keeps a shared passage. Every row is returned: a text that holds nothing new
     becomes empty, one without repeats stays as it is, null included. A column ``n_chars``
     is kept in step with the text; all others pass unchanged. Rows that share a ``doc_id``
-    are documents of their own, in any order; a null ``doc_id`` sorts first.
+    are documents of their own, in any order; a null ``doc_id`` sorts first. ``in_files``:
+    see ``keyed_rows``.
     """
-    @F.pandas_udf("string")
-    def without(texts: pd.Series, places: pd.Series) -> pd.Series:
-        out = []
-        for text, starts in zip(texts, places):
-            if text is not None and starts is not None:
-                gone = {i + k for i in starts for k in range(SPAN)}
-                text = "".join(s for i, s in enumerate(sentences(text)) if i not in gone)
-            out.append(text)
-        return pd.Series(out, dtype=object)
-
-    rows = store_rows(docs, "substring_dedup_rows")
-    marked = rows.join(repeated_places(rows), "row_key", "left")
-    cleaned = marked.select("row", F.when(F.col("places").isNull(), F.col("row.text"))
-                            .otherwise(without("row.text", "places")).alias("text"))
+    cleaned = clean_texts(docs, in_files)
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
