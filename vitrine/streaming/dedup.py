@@ -1,50 +1,72 @@
 """Drop retried copies from the topic stream by output object key.
 
-A record is a copy when an earlier record with the same object key arrived at
-most ``wait`` before it. Records of one key whose arrivals are each within
-``wait`` of the previous one form a session window on arrival time; the
-first record of each session is kept and the rest are copies. The session
-gap is ``wait`` plus one microsecond, so a retry exactly ``wait`` later still
-joins the session. Which copy is kept does not depend on how records fall
-into micro-batches. State is bounded by the arrival-time watermark.
+A record is a copy when an earlier record with the same object key arrived at most
+``wait_seconds`` before it. Copies may follow each other, each within the wait of the last.
+The topic is read once. Keyed state remembers when each key was last seen, and records are
+published in the micro-batch that reads them.
+
+Nothing is dropped for being late: a record whose key isn't remembered is new, however far
+its partition lags behind the others. The watermark on arrival times only decides when a key
+may be forgotten, so it bounds the state.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitrine.operators.decode import accepted, decode_messages
 from vitrine.operators.enrichment import object_key
-from vitrine.streaming.sources import END_OF_INPUT_TOPIC, drop_marker
 
-# Arrival times rise within a topic partition; this allows for clocks set back a little.
-ARRIVAL_DISORDER = "1 minute"
+# Copies are still told in a partition that runs so far behind the newest arrivals.
+PARTITION_LAG = "1 hour"
+# Keys share state rows by hash, as Python takes a group at a time.
+STATE_ROWS = 512
+
+DEDUP_SCHEMA = "topic string, partition int, offset bigint, object_key string, event_id string"
+_SEEN_SCHEMA = "object_keys array<string>, first array<bigint>, last array<bigint>"
 
 
-def deduplicated(records: DataFrame, partitions: list[int], wait_seconds: int = 600,
-                 arrival_disorder: str = ARRIVAL_DISORDER) -> DataFrame:
+def deduplicated(records: DataFrame, wait_seconds: int = 600, partition_lag: str = PARTITION_LAG,
+                 state_rows: int = STATE_ROWS) -> DataFrame:
     """First record of every retry chain: ``topic, partition, offset, object_key, event_id``.
 
-    Each of the topic's ``partitions`` has a watermark of its own, and Spark's default policy
-    closes sessions by the lowest of them. However far a partition lags behind the others,
-    its records are in time. ``arrival_disorder`` bounds how far arrival times may run
-    backwards within one partition. Partitions that aren't listed follow the last one's watermark.
+    Within a micro-batch the earliest arrival is the first; a record that a later batch
+    brings is a copy if it arrived within ``wait_seconds`` of a chain on either side.
+    ``state_rows`` can't change once a checkpoint exists.
     """
-    others = sorted(partitions)[:-1]
-    marker = F.col("topic") == END_OF_INPUT_TOPIC
-    branches = [F.col("partition") == p for p in others] + [~F.col("partition").isin(others)]
-    events = reduce(DataFrame.unionByName, [
-        _events(records.where(branch | marker)).withWatermark("arrival_ts", arrival_disorder) for branch in branches])
-    events = drop_marker(events, "arrival_ts")
-    gap = f"{wait_seconds * 1_000_000 + 1} microseconds"
-    first = F.min_by(F.struct("topic", "partition", "offset", "event_id"),
-                     F.struct("arrival_ts", "partition", "offset"))
-    sessions = events.groupBy("object_key", F.session_window("arrival_ts", gap).alias("s")).agg(
-        first.alias("r"))
-    return sessions.select("r.topic", "r.partition", "r.offset", "object_key", "r.event_id")
+    wait = wait_seconds * 1_000_000
+    columns = ["topic", "partition", "offset", "object_key", "event_id"]
+
+    def first_copies(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        chains: dict[str, list[list[int]]] = {}  # first and last arrival of each chain of a key
+        for key, first, last in zip(*(state.get if state.exists else [[]] * 3)):
+            chains.setdefault(key, []).append([first, last])
+        rows = pd.concat(parts).sort_values(["arrived", "partition", "offset"], kind="stable")
+        new = []
+        for key, arrived in zip(rows["object_key"], rows["arrived"].tolist()):
+            own = chains.setdefault(key, [])
+            chain = next((c for c in own if c[0] - wait <= arrived <= c[1] + wait), None)
+            new.append(chain is None)
+            if chain:
+                chain[:] = min(chain[0], arrived), max(chain[1], arrived)
+            else:
+                own.append([arrived, arrived])
+        forgotten = state.getCurrentWatermarkMs() * 1_000 - wait
+        kept = [(key, *chain) for key, own in chains.items() for chain in own if chain[1] >= forgotten]
+        state.update(tuple(map(list, zip(*kept))) if kept else ([], [], []))
+        yield rows.loc[new, columns]
+
+    events = _events(records).withWatermark("arrival_ts", partition_lag).select(
+        *columns, "arrival_ts", F.coalesce(F.unix_micros("arrival_ts"), F.lit(0)).alias("arrived"),
+        F.pmod(F.xxhash64("object_key"), F.lit(state_rows)).alias("state_row"))
+    # Without a timeout on event time, Spark passes late rows on.
+    return events.groupBy("state_row").applyInPandasWithState(
+        first_copies, DEDUP_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def _events(records: DataFrame) -> DataFrame:
@@ -53,9 +75,6 @@ def _events(records: DataFrame) -> DataFrame:
                                  F.col("offset")))
 
 
-DEDUP_SCHEMA = "topic string, partition int, offset bigint, object_key string, event_id string"
-
-
 def dedup_sql(decoded_ctes: str, wait_seconds: int = 600) -> str:
     """Cross-check SQL (DuckDB dialect): records whose previous same-key record arrived over
     ``wait_seconds`` earlier, or that have none."""
