@@ -12,6 +12,7 @@ from vitrine.operators import behaviour as B
 from vitrine.operators import carts as C
 from vitrine.operators import descriptions as DE
 from vitrine.operators import evaluation as EV
+from vitrine.operators import features as FE
 from vitrine.operators import input_drift as ID
 from vitrine.operators.decode import DECODED_CTES
 from vitrine.operators.embeddings import ITEM_VECTORS_CTE
@@ -142,3 +143,31 @@ def test_busy_carts_are_cut_without_changing_results(spark, monkeypatch):
     for name in ("SLICE_CHECKOUTS", "PART_SPELLS", "BLOCK_ITEMS", "TASK_ROWS"):
         monkeypatch.setattr(C, name, 1)
     assert whole and _checkout(spark, events) == whole
+
+
+def test_equal_descriptions_have_equal_vectors_that_are_not_zero(spark):
+    products = spark.createDataFrame([("a", "A red car"), ("b", "a red  car"), ("c", "..."), ("d", None)],
+                                     "productCode string, productDescription string")
+    got = {r.id: r.embedding for r in DE.description_vectors(products).collect()}
+    assert got["a"] == got["b"] and any(got["a"]) and len(got["a"]) == 32
+    assert not any(got["c"]) and not any(got["d"])
+
+
+def test_evaluation_counts_utc_days_in_any_session(spark):
+    events = spark.sql("SELECT 'purchase' AS event_type, 'A' AS product_code, 1L AS customer_id, "
+                       "timestamp'2026-05-02 01:00:00 UTC' AS event_ts")
+    customers = spark.createDataFrame([(1,)], "customerNumber long")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert [str(r.day) for r in EV.daily_purchases(events, customers).collect()] == ["2026-05-02"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_customers_without_a_country_are_encoded(spark):
+    rows = [(1, "Norway", 10), (2, None, 20), (3, None, None)]
+    customers = spark.createDataFrame(rows, "customerNumber long, country string, creditLimit int")
+    got = {r.customerNumber: r for r in FE.customer_features(customers).collect()}
+    assert {k: r.country_index for k, r in got.items()} == {1: 1, 2: 0, 3: 0}
+    assert got[3].country_onehot == [1.0, 0.0] and got[3].credit_limit_scaled is None

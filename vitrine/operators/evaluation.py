@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.times import utc_date
+
 BEST_SELLERS = 5
 LOOK_BACK_DAYS = 7
 
 
 def daily_purchases(accepted: DataFrame, customers: DataFrame) -> DataFrame:
-    """Purchases of known customers, counted per ``day``, ``customer`` and ``code``."""
+    """Purchases of known customers, counted per UTC ``day``, ``customer`` and ``code``."""
     bought = accepted.where((F.col("event_type") == "purchase") & (F.col("product_code") != ""))
-    counted = bought.groupBy(F.to_date("event_ts").alias("day"), F.col("customer_id").alias("customer"),
+    counted = bought.groupBy(utc_date(F.col("event_ts")).alias("day"), F.col("customer_id").alias("customer"),
                              F.col("product_code").alias("code")).agg(F.count("*").alias("n"))
     return counted.join(customers.select(F.col("customerNumber").alias("customer")), "customer", "left_semi")
 

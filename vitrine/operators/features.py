@@ -31,7 +31,9 @@ def customer_features(customers: DataFrame) -> DataFrame:
     std = stats.select(F.stddev_samp("x")).scalar()
     scaled = F.when(limit.isNull(), F.lit(None).cast("double")).when(
         F.coalesce(std, F.lit(0.0)) == 0, F.lit(0.0)).otherwise((limit - mean) / std)
-    joined = customers.join(positions.select("country", "country_index"), "country").select(
+    # Customers without a country share a position like those of any country.
+    places = positions.select(F.col("country").alias("counted_country"), "country_index")
+    joined = customers.join(places, F.col("country").eqNullSafe(F.col("counted_country"))).select(
         "customerNumber", F.col("country_index").cast("int").alias("country_index"),
         n_countries.alias("n_countries"), scaled.alias("credit_limit_scaled"))
     return joined.select(
@@ -91,7 +93,7 @@ CUSTOMER_FEATURES_SQL = """
 WITH counts AS (
   SELECT country, count(*) AS n FROM shop_customers GROUP BY country
 ), pos AS (
-  SELECT country, CAST(row_number() OVER (ORDER BY n DESC, country) - 1 AS INTEGER) AS idx FROM counts
+  SELECT country, CAST(row_number() OVER (ORDER BY n DESC, country NULLS FIRST) - 1 AS INTEGER) AS idx FROM counts
 ), stats AS (
   SELECT avg(CAST(creditLimit AS DOUBLE)) AS m, stddev_samp(CAST(creditLimit AS DOUBLE)) AS s
   FROM shop_customers WHERE creditLimit IS NOT NULL
@@ -101,4 +103,4 @@ SELECT c.customerNumber, p.idx AS country_index,
        CASE WHEN c.creditLimit IS NULL THEN NULL
             WHEN coalesce(stats.s, 0) = 0 THEN 0.0
             ELSE (CAST(c.creditLimit AS DOUBLE) - stats.m) / stats.s END AS credit_limit_scaled
-FROM shop_customers c JOIN pos p ON p.country = c.country, stats"""
+FROM shop_customers c JOIN pos p ON p.country IS NOT DISTINCT FROM c.country, stats"""

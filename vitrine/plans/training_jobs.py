@@ -30,20 +30,22 @@ def training_set_etl(spark: SparkSession, base_dir: str, out_dir: str | None = N
     Input and output row counts are gathered during the single write pass
     (``observe``) and logged with the output schema.
     """
+    shared = shared_dir(spark)
     t = Tables(spark, base_dir)
     ratings, r_obs = TR.observed_counts(t.product_ratings, "product_ratings")
     products, p_obs = TR.observed_counts(t.shop_products, "shop_products")
     customers, c_obs = TR.observed_counts(t.shop_customers, "shop_customers")
     train, o_obs = TR.observed_counts(TR.training_set(ratings, products, customers), "training_set")
-    out = out_dir or f"{shared_dir(spark)}/vitrine/training_set"
+    out = out_dir or f"{shared}/vitrine/training_set"
+    # Joined once, for the partitioned files and the returned rows: reading back one folder
+    # per customer takes longer than writing them.
+    train = train.checkpoint(eager=True)
     path = publish_parquet(TR.for_partitioned_write(train, "customerNumber"), out,
                            partition_by=["customerNumber"])
     log.info("training set written to %s; rows in: ratings=%s products=%s customers=%s; "
              "rows out: %s; schema: %s", path, r_obs.get.get("rows"), p_obs.get.get("rows"),
              c_obs.get.get("rows"), o_obs.get.get("rows"), train.schema.simpleString())
-    # The written rows equal the plan's rows; returning the plan avoids listing one
-    # folder per customer just to hand the same rows back.
-    return TR.training_set(t.product_ratings, t.shop_products, t.shop_customers)
+    return train
 
 
 def training_set_bucketed(spark: SparkSession, base_dir: str, buckets: int = TR.DEFAULT_BUCKETS,
