@@ -1,6 +1,7 @@
 """Embedding refresh, exact search and user resolution against cross-check SQL and by hand."""
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
@@ -140,3 +141,49 @@ def test_csv_export_round_trip(spark, tmp_path):
     original = VJ.item_vectors(spark, base).select("id", "embedding")
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
     assert lines.count() == original.count()
+
+
+def _clustered(rng, rows, centres, spread):
+    """Vectors in narrow bundles, made up for the test, some of them repeated or turned to zero."""
+    vectors = centres[rng.integers(0, len(centres), rows)] + rng.normal(scale=spread, size=(rows, centres.shape[1]))
+    vectors[5], vectors[6], vectors[7] = vectors[4], 3 * vectors[4], 0
+    return vectors
+
+
+@pytest.mark.parametrize("spread, prunes", [(0.02, True), (2.0, False)])
+def test_pruned_search_equals_brute_force(spark, caplog, spread, prunes):
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(12, 8))
+    items, queries = _clustered(rng, 600, centres, spread), _clustered(rng, 200, centres, spread)
+    frame = lambda rows, name: spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(rows)], f"{name} int, vec array<double>")
+    for asked, exclude in ((queries, False), (items, True)):
+        caplog.clear()
+        with caplog.at_level("INFO", "vitrine.operators.neighbours"):
+            found = N.nearest(frame(asked, "qid"), frame(items, "iid"), 5, exclude_same_id=exclude, block_rows=40)
+        skipped, pairs = map(int, re.match(r"(\d+) of (\d+) pairs", caplog.messages[0]).groups())
+        assert pairs > 20 and (skipped > pairs / 2 if prunes else skipped < pairs)
+        kept = [j for j in range(len(items)) if j != 7]
+        want = []
+        for q in range(len(asked)):
+            if q != 7:
+                row = N.cosine_distances(asked[q:q + 1], items[kept])[0]
+                near = sorted((d, j) for d, j in zip(row.tolist(), kept) if not (exclude and j == q))[:5]
+                want += [(q, rank + 1, j) for rank, (_, j) in enumerate(near)]
+        assert sorted((r.qid, r.rank, r.iid) for r in found.collect()) == want
+
+
+def test_no_needed_pair_is_skipped():
+    rng = np.random.default_rng(2)
+    for _ in range(50):
+        dims, cells = int(rng.integers(2, 5)), 6
+        unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+        pivots, items, queries = (unit(rng.normal(size=(n, dims))) for n in (cells, 80, 40))
+        at, radius = [], np.full((2, cells), -1.0)
+        for side, v in enumerate((queries, items)):
+            angle = np.arccos(np.clip(v @ pivots.T, -1, 1))
+            at.append(angle.argmin(axis=1))
+            np.maximum.at(radius[side], at[side], angle.min(axis=1))
+        needed = N.needed_pairs(np.arccos(np.clip(pivots @ pivots.T, -1, 1)), *radius, np.bincount(at[1], minlength=cells), 3)
+        best = np.argsort(-(queries @ items.T), axis=1)[:, :3]
+        assert all(needed[at[0][q], at[1][i]] for q in range(40) for i in best[q])
