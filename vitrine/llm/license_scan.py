@@ -5,7 +5,7 @@ the templates by the Dice coefficient of their word bigrams, 2 * shared / (a + b
 likeness t, a template of n bigrams can only match a passage of n * t / (2 - t) to
 n * (2 - t) / t bigrams and shares n * t / (2 - t) of its own. Passages of other sizes are
 never compared, nor are those without any of a template's longest bigrams, of which it can
-miss only so many. SPDX tags name their licences outright.
+miss only so many. SPDX tags name their licences outright. Notices that say "not" name none.
 """
 
 from __future__ import annotations
@@ -33,6 +33,10 @@ _PASSAGES = tuple(map(re.compile, (r"\n", r"(?<=[.!?])\s+|\n", _BREAK, rf"{_BREA
 # SPDX-License-Identifier tags hold identifiers joined by operators.
 _TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]*[\w+]\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]*[\w+]\)*)*)")
 _OPERATOR = re.compile(r"[ \t]+WITH[ \t]+[\w.+-]+|[ \t]+(?:AND|OR)[ \t]+|[()]+")
+_NO_LICENSE = {"NONE", "NOASSERTION"}
+# "not licensed under" and the like, up to the end of the sentence or paragraph.
+_DENIAL = re.compile(r"(?:\b(?:not|never)|n['\u2019]t)\s+(?:\w+\s+){0,2}(?:licensed|released|distributed|available)\s+under\b"
+                     r"(?:(?!\n\s*\n)[^.!?;])*", re.IGNORECASE)
 _RANGE = re.compile(r"(-only|-or-later|\+)$")
 
 
@@ -82,7 +86,9 @@ class Matcher:
         found: dict[str, tuple[float, str]] = {}
         for tag in _TAG.finditer(text):
             for name in filter(None, _OPERATOR.split(tag[1])):
-                found.setdefault(_RANGE.sub("", name), (1.0, tag[0]))
+                if name not in _NO_LICENSE:
+                    found.setdefault(_RANGE.sub("", name), (1.0, tag[0]))
+        text = _DENIAL.sub("not", text)
         for passage in dict.fromkeys(p for cut in _PASSAGES for p in cut.split(text)):
             if (match := self.best(passage)) and match[1] > found.get(match[0], (0,))[0]:
                 found[match[0]] = match[1], passage.strip()
