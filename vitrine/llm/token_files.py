@@ -51,8 +51,11 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int) -> bytes
     Too few or too uniform samples can't train one; their plain bytes then serve as the
     dictionary. An empty table gives an empty dictionary.
     """
-    sample = (docs.where(F.octet_length("text") <= SAMPLE_BYTES)
-              .select("text").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS))
+    hashes = [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
+    short = docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("text", *hashes)
+    # Only hashes are sorted; texts are fetched for the few that were picked. Repeated rows count once.
+    picked = short.select("id_hash", "text_hash").distinct().orderBy("id_hash", "text_hash").limit(SAMPLE_DOCUMENTS)
+    sample = short.join(F.broadcast(picked), ["id_hash", "text_hash"], "left_semi").select("text").distinct()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
