@@ -160,7 +160,7 @@ def brute_force(texts):
 
 def test_repeated_passages_go_and_their_first_place_stays(spark):
     draw = random.Random(8)
-    sentence = lambda: " ".join(draw.choices(["red", "green", "blue", "grey", "pink", "teal"], k=draw.randint(4, 40))) + ". "
+    sentence = lambda: " ".join(draw.choices(["red", "green", "blue", "grey", "pink", "teal"], k=draw.randint(4, 40))) + ". "
     passage = "".join(sentence() for _ in range(5))
     texts = [(i, "".join(sentence() for _ in range(4)) + "\n" + (passage if i % 2 else "") + "\nEnd.") for i in range(40)]
     docs = table(spark, texts)
