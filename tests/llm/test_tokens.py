@@ -63,7 +63,7 @@ def test_token_files_hold_all_ids_in_order(spark):
     library, folder = Tokenizer.from_file(WORD), run_dir(spark, "token_files_test")
     token_files.write_token_files(spark.createDataFrame(rows(), SCHEMA).repartition(4), folder, WORD, 2)
     out = sorted(token_files.read_token_files(spark, folder).collect(), key=lambda r: r.start)
-    key = lambda r: (r[1] is not None, r[1] or 0, r[0] or "")
+    key = lambda r: (r[1] is not None, r[1] or 0, r[0] or "")
     start = 0
     for row, (text, doc_id, *_) in zip(out, sorted(rows(), key=key), strict=True):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
