@@ -9,14 +9,14 @@ from vitrine.operators import metrics as M
 from vitrine.operators import quality as Q
 from vitrine.session import shared_dir
 from vitrine.sources.datasets import CSV_WRITE_OPTIONS, publish, publish_parquet
-from vitrine.sources.tables import Tables
+from vitrine.sources.tables import Source, Tables
 
 
 # Decoded columns the window metrics and rankings read.
 METRIC_INPUT = ["event_ts", "event_type", "product_code", "arrival_ts", "partition", "offset"]
 
 
-def decoded_events(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+def decoded_events(spark: SparkSession, source: Source, columns: list[str] | None = None) -> DataFrame:
     """Accepted topic records with all decoded fields.
 
     With ``columns``, only those columns are kept and materialised once in the
@@ -24,33 +24,33 @@ def decoded_events(spark: SparkSession, base_dir: str, columns: list[str] | None
     events in several branches (totals, rankings, the window grid) would
     otherwise decode every record once per branch.
     """
-    decoded = D.accepted(D.decode_messages(Tables(spark, base_dir).topic_messages))
+    decoded = D.accepted(D.decode_messages(Tables(spark, source).topic_messages))
     if columns is None:
         return decoded
     shared_dir(spark)
     return decoded.select(*columns).checkpoint(eager=True)
 
 
-def message_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+def message_decode(spark: SparkSession, source: Source) -> DataFrame:
     """Accepted records as typed events; the rejected ones are published as ``message_rejects``."""
-    publish_parquet(decode_rejects(spark, base_dir), f"{shared_dir(spark)}/vitrine/message_rejects")
-    return D.message_decode(Tables(spark, base_dir).topic_messages)
+    publish_parquet(decode_rejects(spark, source), f"{shared_dir(spark)}/vitrine/message_rejects")
+    return D.message_decode(Tables(spark, source).topic_messages)
 
 
-def decode_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.rejected(D.decode_messages(Tables(spark, base_dir).topic_messages))
+def decode_rejects(spark: SparkSession, source: Source) -> DataFrame:
+    return D.rejected(D.decode_messages(Tables(spark, source).topic_messages))
 
 
-def schema_conformance_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.schema_conformance(decoded_events(spark, base_dir))
+def schema_conformance_report(spark: SparkSession, source: Source) -> DataFrame:
+    return Q.schema_conformance(decoded_events(spark, source))
 
 
-def topic_health_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.topic_health(D.decode_messages(Tables(spark, base_dir).topic_messages))
+def topic_health_counts(spark: SparkSession, source: Source) -> DataFrame:
+    return Q.topic_health(D.decode_messages(Tables(spark, source).topic_messages))
 
 
-def late_arrival_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.late_arrivals(decoded_events(spark, base_dir))
+def late_arrival_counts(spark: SparkSession, source: Source) -> DataFrame:
+    return Q.late_arrivals(decoded_events(spark, source))
 
 
 def _write_metrics_csv(spark: SparkSession, metrics: DataFrame, name: str,
@@ -69,41 +69,41 @@ def _write_metrics_csv(spark: SparkSession, metrics: DataFrame, name: str,
             .na.fill("", ["top_product", "top_5_products"]))
 
 
-def shop_window_metrics(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def shop_window_metrics(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Per-minute metrics by event time, saved as one CSV."""
-    return _write_metrics_csv(spark, M.window_metrics(decoded_events(spark, base_dir, METRIC_INPUT)),
+    return _write_metrics_csv(spark, M.window_metrics(decoded_events(spark, source, METRIC_INPUT)),
                               "shop_window_metrics", out_dir)
 
 
-def shop_hourly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.window_metrics(decoded_events(spark, base_dir, METRIC_INPUT), step_seconds=M.HOUR).select(
+def shop_hourly_metrics(spark: SparkSession, source: Source) -> DataFrame:
+    return M.window_metrics(decoded_events(spark, source, METRIC_INPUT), step_seconds=M.HOUR).select(
         *M.METRIC_COLUMNS)
 
 
-def shop_arrival_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.window_metrics(decoded_events(spark, base_dir, METRIC_INPUT), time_col="arrival_ts").select(
+def shop_arrival_window_metrics(spark: SparkSession, source: Source) -> DataFrame:
+    return M.window_metrics(decoded_events(spark, source, METRIC_INPUT), time_col="arrival_ts").select(
         *M.METRIC_COLUMNS)
 
 
-def event_type_minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.event_type_minute_counts(decoded_events(spark, base_dir))
+def event_type_minute_counts(spark: SparkSession, source: Source) -> DataFrame:
+    return M.event_type_minute_counts(decoded_events(spark, source))
 
 
-def product_minute_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.product_window_views(decoded_events(spark, base_dir))
+def product_minute_views(spark: SparkSession, source: Source) -> DataFrame:
+    return M.product_window_views(decoded_events(spark, source))
 
 
-def window_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.window_top_products(decoded_events(spark, base_dir))
+def window_top_products(spark: SparkSession, source: Source) -> DataFrame:
+    return M.window_top_products(decoded_events(spark, source))
 
 
-def event_type_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.event_type_ranking(decoded_events(spark, base_dir))
+def event_type_ranking(spark: SparkSession, source: Source) -> DataFrame:
+    return M.event_type_ranking(decoded_events(spark, source))
 
 
-def shop_window_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.window_report(decoded_events(spark, base_dir, METRIC_INPUT))
+def shop_window_report(spark: SparkSession, source: Source) -> DataFrame:
+    return M.window_report(decoded_events(spark, source, METRIC_INPUT))
 
 
-def weekly_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.weekly_top_products(decoded_events(spark, base_dir, METRIC_INPUT))
+def weekly_top_products(spark: SparkSession, source: Source) -> DataFrame:
+    return M.weekly_top_products(decoded_events(spark, source, METRIC_INPUT))

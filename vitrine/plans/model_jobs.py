@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from vitrine.operators import features as FE
 from vitrine.session import shared_dir
 from vitrine.sources.datasets import CSV_WRITE_OPTIONS, publish
-from vitrine.sources.tables import Tables
+from vitrine.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
 
 
-def customer_feature_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FE.customer_features(Tables(spark, base_dir).shop_customers)
+def customer_feature_encoding(spark: SparkSession, source: Source) -> DataFrame:
+    return FE.customer_features(Tables(spark, source).shop_customers)
 
 
-def als_embeddings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def als_embeddings(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Learn customer and product vectors and export them as the loaders' CSV files."""
     shared_dir(spark)
-    vectors, kept = FE.learn_vectors(Tables(spark, base_dir).product_ratings)
+    vectors, kept = FE.learn_vectors(Tables(spark, source).product_ratings)
     vectors = vectors.checkpoint(eager=True)
     root = out_dir or f"{shared_dir(spark)}/vitrine/als_embeddings"
     text = FE.vector_csv(vectors)

@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import sales as S
 from vitrine.plans.event_jobs import decoded_events
-from vitrine.sources.tables import Tables
+from vitrine.sources.tables import Source, Tables
 
 
-def sales_rollup_line_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+def sales_rollup_line_country(spark: SparkSession, source: Source) -> DataFrame:
+    t = Tables(spark, source)
     return S.last_days_rollup(t.order_lines, t.order_headers, t.shop_products, t.shop_customers)
 
 
-def daily_sales_by_line_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+def daily_sales_by_line_country(spark: SparkSession, source: Source) -> DataFrame:
+    t = Tables(spark, source)
     return S.daily_sales(t.order_lines, t.order_headers, t.shop_products, t.shop_customers)
 
 
-def hourly_purchases_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.hourly_purchases_by_country(decoded_events(spark, base_dir),
-                                         Tables(spark, base_dir).shop_customers)
+def hourly_purchases_by_country(spark: SparkSession, source: Source) -> DataFrame:
+    return S.hourly_purchases_by_country(decoded_events(spark, source),
+                                         Tables(spark, source).shop_customers)
 
 
-def regional_demand_rising(spark: SparkSession, base_dir: str) -> DataFrame:
-    events = decoded_events(spark, base_dir, ["event_ts", "event_type", "customer_id"])
-    return S.rising_runs(S.hourly_purchases_by_country(events, Tables(spark, base_dir).shop_customers))
+def regional_demand_rising(spark: SparkSession, source: Source) -> DataFrame:
+    events = decoded_events(spark, source, ["event_ts", "event_type", "customer_id"])
+    return S.rising_runs(S.hourly_purchases_by_country(events, Tables(spark, source).shop_customers))

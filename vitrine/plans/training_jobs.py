@@ -1,6 +1,6 @@
 """Batch jobs over the relational extract: training set, profile, customer pool, catalog.
 
-Every job takes the Spark session and the folder holding the raw tables;
+Every job takes the Spark session and the source of the raw tables, files or a database;
 outputs are published as new versions under the shared folder.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import training as TR
 from vitrine.session import shared_dir
 from vitrine.sources.datasets import publish_parquet
-from vitrine.sources.tables import Tables
+from vitrine.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
 
@@ -24,14 +24,14 @@ def _read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def training_set_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def training_set_etl(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Build the training set and publish it partitioned by customer.
 
     Input and output row counts are gathered during the single write pass
     (``observe``) and logged with the output schema.
     """
     shared = shared_dir(spark)
-    t = Tables(spark, base_dir)
+    t = Tables(spark, source)
     ratings, r_obs = TR.observed_counts(t.product_ratings, "product_ratings")
     products, p_obs = TR.observed_counts(t.shop_products, "shop_products")
     customers, c_obs = TR.observed_counts(t.shop_customers, "shop_customers")
@@ -48,10 +48,10 @@ def training_set_etl(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return train
 
 
-def training_set_bucketed(spark: SparkSession, base_dir: str, buckets: int = TR.DEFAULT_BUCKETS,
+def training_set_bucketed(spark: SparkSession, source: Source, buckets: int = TR.DEFAULT_BUCKETS,
                           out_dir: str | None = None) -> DataFrame:
     """The training set in ``buckets`` hash folders of customers; customerNumber stays in the files."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, source)
     train = TR.bucketed_training_set(
         TR.training_set(t.product_ratings, t.shop_products, t.shop_customers), buckets)
     out = out_dir or f"{shared_dir(spark)}/vitrine/training_set_bucketed"
@@ -59,9 +59,9 @@ def training_set_bucketed(spark: SparkSession, base_dir: str, buckets: int = TR.
     return _read_back(spark, path, train)
 
 
-def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def table_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Row counts of the training inputs and output; fails first if a pool table is empty."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, source)
     TR.require_rows(t.shop_customers, "shop_customers")
     TR.require_rows(t.shop_products, "shop_products")
     parts = [("shop_customers", t.shop_customers), ("shop_products", t.shop_products),
@@ -75,13 +75,13 @@ def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def eligible_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+def eligible_customers(spark: SparkSession, source: Source) -> DataFrame:
+    t = Tables(spark, source)
     TR.require_rows(t.shop_products, "shop_products")
     pool = TR.eligible_customers(t.shop_customers)
     TR.require_rows(pool, "the eligible customer pool")
     return pool
 
 
-def product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    return TR.product_catalog(Tables(spark, base_dir).shop_products)
+def product_catalog(spark: SparkSession, source: Source) -> DataFrame:
+    return TR.product_catalog(Tables(spark, source).shop_products)

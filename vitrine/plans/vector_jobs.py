@@ -13,21 +13,21 @@ from vitrine.operators import training as TR
 from vitrine.operators import users as U
 from vitrine.session import shared_dir
 from vitrine.sources.datasets import CSV_WRITE_OPTIONS, publish, publish_parquet
-from vitrine.sources.tables import Tables
+from vitrine.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
 TOP_K = 5
 
 
-def item_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+def item_vectors(spark: SparkSession, source: Source) -> DataFrame:
     """The refreshed item vector table, materialised once in the shared folder."""
     shared_dir(spark)
-    return E.item_vectors(Tables(spark, base_dir).item_vector_rows).checkpoint(eager=True)
+    return E.item_vectors(Tables(spark, source).item_vector_rows).checkpoint(eager=True)
 
 
-def user_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+def user_vectors(spark: SparkSession, source: Source) -> DataFrame:
     shared_dir(spark)
-    return E.user_vectors(Tables(spark, base_dir).user_vector_rows).checkpoint(eager=True)
+    return E.user_vectors(Tables(spark, source).user_vector_rows).checkpoint(eager=True)
 
 
 def _refresh(spark: SparkSession, rows: DataFrame, validated: DataFrame, name: str,
@@ -46,66 +46,66 @@ def _refresh(spark: SparkSession, rows: DataFrame, validated: DataFrame, name: s
     return spark.read.schema(table.schema).parquet(path)
 
 
-def item_vector_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    rows = Tables(spark, base_dir).item_vector_rows
+def item_vector_refresh(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    rows = Tables(spark, source).item_vector_rows
     shared_dir(spark)
     return _refresh(spark, rows, E.validate_item_rows(rows), "item_vectors", out_dir)
 
 
-def user_vector_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    rows = Tables(spark, base_dir).user_vector_rows
+def user_vector_refresh(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    rows = Tables(spark, source).user_vector_rows
     shared_dir(spark)
     return _refresh(spark, rows, E.validate_user_rows(rows), "user_vectors", out_dir)
 
 
-def vector_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+def vector_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    t = Tables(spark, source)
     return E.vector_coverage(t.shop_products, t.shop_customers,
                              E.item_vectors(t.item_vector_rows), E.user_vectors(t.user_vector_rows))
 
 
-def vector_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def vector_csv_export(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Write the item vectors as CSV files with an ``id,embedding`` header; return the lines."""
-    lines = E.vector_csv_lines(E.item_vectors(Tables(spark, base_dir).item_vector_rows))
+    lines = E.vector_csv_lines(E.item_vectors(Tables(spark, source).item_vector_rows))
     root = out_dir or f"{shared_dir(spark)}/vitrine/item_vector_csv"
     path = publish(root, lambda p: lines.write.options(**CSV_WRITE_OPTIONS).csv(p))
     return spark.read.schema(lines.schema).option("header", True).option("multiLine", True).csv(path)
 
 
-def similar_items(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
-    items = item_vectors(spark, base_dir).select(F.col("id"), F.col("embedding").alias("vec"))
+def similar_items(spark: SparkSession, source: Source, k: int = TOP_K) -> DataFrame:
+    items = item_vectors(spark, source).select(F.col("id"), F.col("embedding").alias("vec"))
     top = N.nearest(items.withColumnRenamed("id", "qid"), items.withColumnRenamed("id", "iid"),
                     k, exclude_same_id=True)
     return top.select(F.col("qid").alias("item_id"), "rank", F.col("iid").alias("similar_id"),
                       "distance", "score")
 
 
-def user_vector_topk(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
-    users = user_vectors(spark, base_dir).select(F.col("id").alias("qid"), F.col("embedding").alias("vec"))
-    items = item_vectors(spark, base_dir).select(F.col("id").alias("iid"), F.col("embedding").alias("vec"))
+def user_vector_topk(spark: SparkSession, source: Source, k: int = TOP_K) -> DataFrame:
+    users = user_vectors(spark, source).select(F.col("id").alias("qid"), F.col("embedding").alias("vec"))
+    items = item_vectors(spark, source).select(F.col("id").alias("iid"), F.col("embedding").alias("vec"))
     top = N.nearest(users, items, k)
     return top.select(F.col("qid").alias("user_id"), "rank", F.col("iid").alias("item_id"),
                       "distance", "score")
 
 
-def customer_assignment(spark: SparkSession, base_dir: str, users: DataFrame | None = None) -> DataFrame:
-    customers = Tables(spark, base_dir).shop_customers.select(
+def customer_assignment(spark: SparkSession, source: Source, users: DataFrame | None = None) -> DataFrame:
+    customers = Tables(spark, source).shop_customers.select(
         F.col("customerNumber").alias("customer"), "city", "country",
         F.col("creditLimit").alias("limit"))
-    users = users if users is not None else user_vectors(spark, base_dir)
+    users = users if users is not None else user_vectors(spark, source)
     return U.assign_user_vectors(customers, users).select(
         F.col("customer").alias("customerNumber"), "user_embedding_id", "method")
 
 
-def user_vector_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customer_assignment(spark, base_dir)
+def user_vector_assignment(spark: SparkSession, source: Source) -> DataFrame:
+    return customer_assignment(spark, source)
 
 
-def user_recommendations(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
+def user_recommendations(spark: SparkSession, source: Source, k: int = TOP_K) -> DataFrame:
     """Top ``k`` items per customer, computed once per distinct assigned user vector."""
-    users = user_vectors(spark, base_dir)
-    assigned = customer_assignment(spark, base_dir, users)
-    items = item_vectors(spark, base_dir).select(F.col("id").alias("iid"), F.col("embedding").alias("vec"))
+    users = user_vectors(spark, source)
+    assigned = customer_assignment(spark, source, users)
+    items = item_vectors(spark, source).select(F.col("id").alias("iid"), F.col("embedding").alias("vec"))
     needed = (assigned.select(F.col("user_embedding_id").alias("qid")).distinct()
               .join(users.select(F.col("id").alias("qid"), F.col("embedding").alias("vec")), "qid"))
     top = N.nearest(needed, items, k)

@@ -72,6 +72,27 @@ def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, par
     return read_jdbc(spark, options)
 
 
+# The shop's tables in its database, each with the integer column that splits it into ranges.
+SHOP_TABLES = {
+    "shop_customers": ("customers", "customerNumber"),
+    "shop_products": ("products", None),
+    "product_ratings": ("ratings", "customerNumber"),
+    "order_headers": ("orders", "orderNumber"),
+    "order_lines": ("orderdetails", "orderNumber"),
+}
+
+
+def shop_tables(spark: SparkSession, url: str, names: list[str], partitions: int = 8,
+                **kwargs) -> dict[str, DataFrame]:
+    """The named tables of the shop's database, as a source that every job takes."""
+    def read(name: str) -> DataFrame:
+        table, column = SHOP_TABLES[name]
+        if column is None:
+            return read_jdbc_table(spark, url, table, **kwargs)
+        return read_jdbc_ranges(spark, url, table, column, partitions, **kwargs)
+    return {name: read(name) for name in names}
+
+
 def object_store_conf(endpoint: str, access_key: str, secret_key: str,
                       path_style: bool = True, ssl: bool = False) -> dict[str, str]:
     """Session settings for an S3-compatible store reached through ``s3a://`` paths."""

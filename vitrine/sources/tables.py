@@ -1,4 +1,4 @@
-"""Declared schemas of the shop's raw tables and a Parquet reader bound to them.
+"""Declared schemas of the shop's raw tables and readers bound to them.
 
 Schemas are declared, never inferred: a file that drifts from the declared
 types fails at read time instead of silently changing a job's output.
@@ -6,6 +6,8 @@ types fails at read time instead of silently changing a job's output.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,17 +105,27 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores).select(*[F.when(guard, F.col(c)).alias(c) for c in df.columns])
 
 
+# Where a job finds its tables: in a folder of Parquet files, or as DataFrames by table name.
+Source = str | Mapping[str, DataFrame]
+
+
 class Tables:
-    """Lazy accessor for the raw tables under one folder."""
+    """Lazy accessor for the raw tables of a source.
+
+    DataFrames may come from any reader (a database, CSV files): columns are taken by name
+    and cast to the declared types, further ones are left out.
+    """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self.base_dir = base_dir
+        self.source = source
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        df = read_table(self.spark, self.base_dir, name)
+        if not isinstance(self.source, str):
+            return self.source[name].select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
+        df = read_table(self.spark, self.source, name)
         return spread(df) if name == "topic_messages" else df
 
 

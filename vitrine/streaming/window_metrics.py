@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.functions.times import MINUTE_SECONDS, add_seconds, parse_iso_utc, utc_format
 from vitrine.operators import metrics as M
@@ -72,14 +73,10 @@ def window_metrics_stream(records: DataFrame, step_seconds: int = MINUTE_SECONDS
         M.top_list_text(F.col("top")).alias("top_5_products"))
 
 
-def start_metrics_csv(metrics: DataFrame, out_dir: str, checkpoint: str, *,
-                      available_now: bool = True, processing_time: str | None = None):
-    """Append closed windows to CSV files with a header, exactly once."""
-    writer = (metrics.writeStream.format("csv").options(**CSV_WRITE_OPTIONS).option("emptyValue", "")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "1 minute")
-    return writer.start(out_dir)
+def metrics_csv_writer(metrics: DataFrame) -> DataStreamWriter:
+    """A writer that appends closed windows to CSV files with a header, exactly once."""
+    return (metrics.writeStream.format("csv").options(**CSV_WRITE_OPTIONS).option("emptyValue", "")
+            .outputMode("append"))
 
 
 def read_metrics_csv(spark: SparkSession, out_dir: str, step_seconds: int = MINUTE_SECONDS,
