@@ -56,15 +56,15 @@ def test_decode_rejects_and_types(spark):
 @pytest.mark.parametrize("step", [M.MINUTE, M.HOUR])
 def test_window_metrics_match_sql(spark, odd_con, step):
     dec = EJ.decoded_events(spark, data_dir("odd"))
-    assert_same(M.window_metrics(dec, step_seconds=step).select(*M.METRIC_COLUMNS), odd_con,
+    assert_same(M.window_metrics(M.minute_counts(dec), step_seconds=step).select(*M.METRIC_COLUMNS), odd_con,
                 M.metrics_sql(D.DECODED_CTES, step))
 
 
 def test_rankings_match_sql(spark, odd_con):
     dec = EJ.decoded_events(spark, data_dir("odd"))
-    assert_same(M.window_top_products(dec), odd_con, M.window_top_products_sql(D.DECODED_CTES))
-    assert_same(M.event_type_ranking(dec), odd_con, M.event_type_ranking_sql(D.DECODED_CTES))
-    assert_same(M.weekly_top_products(dec), odd_con, M.weekly_top_products_sql(D.DECODED_CTES))
+    assert_same(M.window_top_products(M.minute_counts(dec)), odd_con, M.window_top_products_sql(D.DECODED_CTES))
+    assert_same(M.event_type_ranking(M.minute_counts(dec)), odd_con, M.event_type_ranking_sql(D.DECODED_CTES))
+    assert_same(M.weekly_top_products(M.minute_counts(dec)), odd_con, M.weekly_top_products_sql(D.DECODED_CTES))
 
 
 def test_quality_reports_match_sql(spark, odd_con):
@@ -82,7 +82,7 @@ def test_ties_keep_first_seen_order_and_searches_count_in_total(spark):
               b'{"event_type": "product_view", "product_code": "B", "event_time": "2026-05-01T12:00:04Z"}',
               b'{"event_type": "product_search", "event_time": "2026-05-01T12:01:00Z"}']
     dec = D.accepted(D.decode_messages(_records(spark, values)))
-    rows = M.window_metrics(dec).orderBy("window_start").collect()
+    rows = M.window_metrics(M.minute_counts(dec)).orderBy("window_start").collect()
     assert rows[0]["top_5_products"] == "B(2); A(2)" and rows[0]["top_product"] == "B"
     assert (rows[1]["total_events"], rows[1]["product_view"], rows[1]["top_5_products"]) == (1, 0, "")
 
@@ -90,13 +90,13 @@ def test_ties_keep_first_seen_order_and_searches_count_in_total(spark):
 def test_window_end_crosses_midnight(spark):
     values = [b'{"event_type": "purchase", "event_time": "2026-05-01T23:59:30Z"}']
     dec = D.accepted(D.decode_messages(_records(spark, values)))
-    row = M.window_metrics(dec).first()
+    row = M.window_metrics(M.minute_counts(dec)).first()
     assert (row["window_start"], row["window_end"]) == ("2026-05-01 23:59:00", "2026-05-02 00:00:00")
 
 
 def test_metrics_plan_has_no_python_and_limits_per_window(spark):
     dec = EJ.decoded_events(spark, data_dir("odd"))
-    plan = M.window_top_products(dec)._jdf.queryExecution().executedPlan().toString()
+    plan = M.window_top_products(M.minute_counts(dec))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 

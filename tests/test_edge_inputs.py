@@ -54,7 +54,7 @@ def test_window_report_reads_as_a_sentence(spark):
     events = D.accepted(D.decode_messages(messages(spark, [
         event % ("product_view", "A"), event % ("purchase", "A"), event % ("product_view", "B"),
         event % ("product_view", "B")])))
-    assert [r.report for r in M.window_report(events).collect()] == [
+    assert [r.report for r in M.window_report(M.minute_counts(events)).collect()] == [
         "2026-05-01 12:00 UTC, 60 s: 4 events (product_view 3, purchase 1). Most viewed: B x2, A x1."]
 
 

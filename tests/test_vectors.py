@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from compare import assert_same, data_dir, duck
 from vitrine.functions.vectors import parse_vector_text, similarity_score
 from vitrine.operators import embeddings as E
+from vitrine.operators import neighbour_lists as NL
 from vitrine.operators import neighbours as N
 from vitrine.operators import users as U
 from vitrine.plans import vector_jobs as VJ
@@ -187,3 +188,23 @@ def test_no_needed_pair_is_skipped():
         needed = N.needed_pairs(np.arccos(np.clip(pivots @ pivots.T, -1, 1)), *radius, np.bincount(at[1], minlength=cells), 3)
         best = np.argsort(-(queries @ items.T), axis=1)[:, :3]
         assert all(needed[at[0][q], at[1][i]] for q in range(40) for i in best[q])
+
+
+def test_stored_lists_are_searched_once(spark, tmp_path, monkeypatch):
+    rng, folder, searched = np.random.default_rng(3), str(tmp_path / "lists"), []
+    vectors = spark.createDataFrame([(i, [float(x) for x in rng.normal(size=4)]) for i in range(40)] + [(40, [0.0] * 4)],
+                                    "id int, vec array<double>")
+    items, search = vectors.withColumnRenamed("id", "iid"), N.nearest
+
+    def nearest(queries, *args, **how):
+        searched.append(sorted(r.qid for r in queries.collect()))
+        return search(queries, *args, **how)
+
+    monkeypatch.setattr(N, "nearest", nearest)
+    for ids in ([1, 2, 40], [2, 1, 40], [2, 3]):
+        queries = vectors.withColumnRenamed("id", "qid").where(F.col("qid").isin(ids))
+        got = NL.stored_nearest(queries, items, 3, folder, exclude_same_id=True)
+        assert sorted(got.collect()) == sorted(search(queries, items, 3, exclude_same_id=True).collect())
+    assert searched == [[1, 2], [3]]
+    table = vectors.withColumnRenamed("vec", "embedding")
+    assert NL.fingerprint(table) == NL.fingerprint(table.repartition(3)) != NL.fingerprint(table.where("id > 0"))

@@ -1,12 +1,11 @@
 """Windowed activity metrics over decoded events.
 
-The per-window metrics are two chained aggregations: first by
-``(window, viewed product or null)``, which map-side combines every record
-into one row per window and product, then by window. Rankings use
-``row_number`` filtered to the top ``n``, which Spark plans as a
-``WindowGroupLimit`` that keeps only ``n`` rows per window before the shuffle.
-Ties between products or event types go to the one seen first in topic order,
-``(arrival_ts, partition, offset)``.
+Every report starts from ``minute_counts``: events per minute, type and viewed product. Counts
+of different records add up, so they can be stored and extended by new records only. Longer
+windows are sums of minutes, so a window's length is a multiple of 60 seconds. Rankings use
+``row_number`` filtered to the top ``n``, which Spark plans as a ``WindowGroupLimit`` that
+keeps only ``n`` rows per window before the shuffle. Ties between products or event types go
+to the one seen first in topic order, ``(arrival_ts, partition, offset)``.
 """
 
 from __future__ import annotations
@@ -57,21 +56,28 @@ def window_grid(starts: DataFrame, step_seconds: int) -> DataFrame:
         F.timestamp_micros("m").alias("window_start"))
 
 
-def _windowed(decoded: DataFrame, time_col: str, step_seconds: int) -> DataFrame:
-    return decoded.withColumn("window_start", floor_time(F.col(time_col), step_seconds))
+def minute_counts(decoded: DataFrame, time_col: str = "event_ts") -> DataFrame:
+    """Events per minute, type and viewed product (null but for views), with the first place in the topic."""
+    return (decoded.groupBy(floor_time(F.col(time_col), MINUTE).alias("minute"), "event_type",
+                            F.when(is_view(), F.col("product_code")).alias("view_code"))
+            .agg(F.count(F.lit(1)).alias("events"), F.min(topic_order()).alias("first_seen")))
 
 
-def window_product_counts(decoded: DataFrame, time_col: str = "event_ts",
-                          step_seconds: int = MINUTE) -> DataFrame:
-    """First aggregation: one row per window and viewed product (null for non-views)."""
-    w = _windowed(decoded, time_col, step_seconds)
-    return (w.withColumn("view_code", F.when(is_view(), F.col("product_code")))
-            .groupBy("window_start", "view_code")
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.count_if(F.col("event_type") == "product_view").alias("product_view"),
-                 F.count_if(F.col("event_type") == "add_to_cart").alias("add_to_cart"),
-                 F.count_if(F.col("event_type") == "purchase").alias("purchase"),
-                 F.min(topic_order()).alias("first_seen")))
+def add_up(counts: DataFrame, *keys: str | Column) -> DataFrame:
+    """Minute counts summed per ``keys``."""
+    return counts.groupBy(*keys).agg(F.sum("events").alias("events"), F.min("first_seen").alias("first_seen"))
+
+
+def _window_start(step_seconds: int) -> Column:
+    if step_seconds % MINUTE:
+        raise ValueError("a window must last whole minutes")
+    return floor_time(F.col("minute"), step_seconds).alias("window_start")
+
+
+def _views(counts: DataFrame, step_seconds: int) -> DataFrame:
+    """Views per window and product."""
+    return add_up(counts.where(F.col("view_code").isNotNull()), _window_start(step_seconds),
+                  F.col("view_code").alias("product_code")).withColumnRenamed("events", "views")
 
 
 def rank_top(df: DataFrame, partition: str, count_col: str, tie_col: str,
@@ -90,23 +96,21 @@ def top_list_text(top: Column) -> Column:
         F.lit(""))
 
 
-def window_metrics(decoded: DataFrame, time_col: str = "event_ts", step_seconds: int = MINUTE,
-                   top_n: int = TOP_N, fill_gaps: bool = True) -> DataFrame:
+def window_metrics(counts: DataFrame, step_seconds: int = MINUTE, top_n: int = TOP_N,
+                   fill_gaps: bool = True) -> DataFrame:
     """The eight-column metrics row per window, plus ``window_ts`` (the start as a timestamp).
 
     ``fill_gaps`` adds zero rows for windows without records between the first
     and the last one.
     """
-    stage = window_product_counts(decoded, time_col, step_seconds)
-    totals = stage.groupBy("window_start").agg(
-        F.sum("events").alias("total_events"), F.sum("product_view").alias("product_view"),
-        F.sum("add_to_cart").alias("add_to_cart"), F.sum("purchase").alias("purchase"))
-    views = stage.where(F.col("view_code").isNotNull())
-    top = (rank_top(views, "window_start", "events", "first_seen", top_n)
+    totals = counts.groupBy(_window_start(step_seconds)).agg(
+        F.sum("events").alias("total_events"),
+        *[F.sum(F.when(F.col("event_type") == t, F.col("events"))).alias(t)
+          for t in ("product_view", "add_to_cart", "purchase")])
+    top = (rank_top(_views(counts, step_seconds), "window_start", "views", "first_seen", top_n)
            .groupBy("window_start")
            .agg(F.sort_array(F.collect_list(F.struct(
-               F.col("rank"), F.col("view_code").alias("code"),
-               F.col("events").alias("views")))).alias("top")))
+               F.col("rank"), F.col("product_code").alias("code"), F.col("views")))).alias("top")))
     rows = totals.join(top, "window_start", "left")
     if fill_gaps:
         rows = window_grid(totals, step_seconds).join(rows, "window_start", "left")
@@ -121,52 +125,39 @@ def window_metrics(decoded: DataFrame, time_col: str = "event_ts", step_seconds:
     )
 
 
-def event_type_minute_counts(decoded: DataFrame, time_col: str = "event_ts",
-                             step_seconds: int = MINUTE) -> DataFrame:
-    return (_windowed(decoded, time_col, step_seconds)
-            .groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("events")))
+def event_type_minute_counts(counts: DataFrame, step_seconds: int = MINUTE) -> DataFrame:
+    return add_up(counts, _window_start(step_seconds), "event_type").drop("first_seen")
 
 
-def product_window_views(decoded: DataFrame, time_col: str = "event_ts",
-                         step_seconds: int = MINUTE) -> DataFrame:
+def product_window_views(counts: DataFrame, step_seconds: int = MINUTE) -> DataFrame:
     """Views per window and product with the first arrival among them."""
-    return (_windowed(decoded.where(is_view()), time_col, step_seconds)
-            .groupBy("window_start", "product_code")
-            .agg(F.count(F.lit(1)).alias("views"), F.min("arrival_ts").alias("first_arrival")))
+    return _views(counts, step_seconds).select(
+        "window_start", "product_code", "views", F.col("first_seen.arrival_ts").alias("first_arrival"))
 
 
-def window_top_products(decoded: DataFrame, time_col: str = "event_ts",
-                        step_seconds: int = MINUTE, top_n: int = TOP_N) -> DataFrame:
-    views = (_windowed(decoded.where(is_view()), time_col, step_seconds)
-             .groupBy("window_start", "product_code")
-             .agg(F.count(F.lit(1)).alias("views"), F.min(topic_order()).alias("first_seen")))
-    return rank_top(views, "window_start", "views", "first_seen", top_n).select(
+def window_top_products(counts: DataFrame, step_seconds: int = MINUTE, top_n: int = TOP_N) -> DataFrame:
+    return rank_top(_views(counts, step_seconds), "window_start", "views", "first_seen", top_n).select(
         "window_start", F.col("rank").cast("int").alias("rank"), "product_code", "views")
 
 
-def event_type_ranking(decoded: DataFrame, time_col: str = "event_ts",
-                       step_seconds: int = MINUTE) -> DataFrame:
+def event_type_ranking(counts: DataFrame, step_seconds: int = MINUTE) -> DataFrame:
     """Every event type of each window ranked by count, ties by first appearance."""
-    counts = (_windowed(decoded, time_col, step_seconds)
-              .groupBy("window_start", "event_type")
-              .agg(F.count(F.lit(1)).alias("events"), F.min(topic_order()).alias("first_seen")))
     order = Window.partitionBy("window_start").orderBy(F.col("events").desc(), F.col("first_seen"))
-    return counts.select("window_start", F.row_number().over(order).cast("int").alias("rank"),
-                         "event_type", "events")
+    return add_up(counts, _window_start(step_seconds), "event_type").select(
+        "window_start", F.row_number().over(order).cast("int").alias("rank"), "event_type", "events")
 
 
-def window_report(decoded: DataFrame, time_col: str = "event_ts",
-                  step_seconds: int = MINUTE, top_n: int = TOP_N) -> DataFrame:
+def window_report(counts: DataFrame, step_seconds: int = MINUTE, top_n: int = TOP_N) -> DataFrame:
     """One paragraph of plain text per window, fit for a chat message or a log line.
 
     ``2026-05-14 09:03 UTC, 60 s: 7 events (product_view 5, purchase 2). Most viewed: S18_1 x3, S24_2 x2.``
     A window without events says so, and one without views leaves the second sentence out.
     """
-    metrics = window_metrics(decoded, time_col, step_seconds, top_n)
-    types = (event_type_ranking(decoded, time_col, step_seconds)
+    metrics = window_metrics(counts, step_seconds, top_n)
+    types = (event_type_ranking(counts, step_seconds)
              .groupBy(F.col("window_start").alias("window_ts"))
              .agg(F.sort_array(F.collect_list(F.struct("rank", "event_type", "events"))).alias("types")))
-    tops = (window_top_products(decoded, time_col, step_seconds, top_n)
+    tops = (window_top_products(counts, step_seconds, top_n)
             .groupBy(F.col("window_start").alias("window_ts"))
             .agg(F.sort_array(F.collect_list(F.struct("rank", "product_code", "views"))).alias("tops")))
     label = utc_format(F.col("window_ts"), "yyyy-MM-dd HH:mm")
@@ -181,12 +172,12 @@ def window_report(decoded: DataFrame, time_col: str = "event_ts",
             .select("window_start", "window_end", "total_events", label.alias("label"), report.alias("report")))
 
 
-def weekly_top_products(decoded: DataFrame, top_n: int = TOP_N, days: int = 7) -> DataFrame:
+def weekly_top_products(counts: DataFrame, top_n: int = TOP_N, days: int = 7) -> DataFrame:
     """The most viewed products over the last ``days`` UTC dates of the data."""
-    last_day = decoded.select(F.max(utc_date(F.col("event_ts")))).scalar()
-    week = decoded.where(is_view()).withColumn("d", utc_date(F.col("event_ts")))
-    week = week.where((F.col("d") <= last_day) & (F.col("d") >= F.date_sub(last_day, days - 1)))
-    counts = week.groupBy("product_code").agg(F.count(F.lit(1)).alias("views"))
+    last_day = counts.select(F.max(utc_date(F.col("minute")))).scalar()
+    day = utc_date(F.col("minute"))
+    week = counts.where(F.col("view_code").isNotNull() & (day <= last_day) & (day >= F.date_sub(last_day, days - 1)))
+    counts = week.groupBy(F.col("view_code").alias("product_code")).agg(F.sum("events").alias("views"))
     # A distributed top-k (TakeOrderedAndProject); only top_n rows meet in one place.
     top = counts.orderBy(F.col("views").desc(), F.col("product_code")).limit(top_n)
     order = Window.orderBy(F.col("views").desc(), F.col("product_code"))

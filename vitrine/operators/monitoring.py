@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.times import utc_date
 from vitrine.functions.vectors import is_zero_vector
 from vitrine.operators import neighbours as N
 from vitrine.operators.enrichment import valid_codes
@@ -35,15 +34,18 @@ def recommendation_summary(enriched: DataFrame) -> DataFrame:
     return enriched.select("partition", "offset", "event_id", "object_key", text.alias("summary"))
 
 
-def recommendation_drift(enriched: DataFrame) -> DataFrame:
+def recommendation_drift(visits: DataFrame, top: DataFrame) -> DataFrame:
     """Per UTC day: volume, mean rank-1 score, distinct items and total-variation distance
-    of the recommended-item mix from the previous calendar day."""
-    day = utc_date(F.col("event_ts"))
-    per_day = enriched.groupBy(day.alias("day")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.avg(F.get(F.col("recommended_items"), 0)["score"]).alias("mean_top_score"))
-    slots = (enriched.select(day.alias("day"), F.explode("recommended_items.product_code").alias("code"))
-             .groupBy("day", "code").agg(F.count(F.lit(1)).alias("n")))
+    of the recommended-item mix from the previous calendar day.
+
+    ``visits`` has the number of ``events`` per ``day`` and ``user_embedding_id``, ``top`` the
+    ranked items of those users (``qid``, ``rank``, ``iid``, ``score``).
+    """
+    shown = visits.join(top.withColumnRenamed("qid", "user_embedding_id"), "user_embedding_id")
+    first = shown.where("rank = 1").groupBy("day").agg(
+        (F.sum(F.col("score") * F.col("events")) / F.sum("events")).alias("mean_top_score"))
+    per_day = visits.groupBy("day").agg(F.sum("events").alias("events")).join(first, "day", "left")
+    slots = shown.groupBy("day", F.col("iid").alias("code")).agg(F.sum("events").alias("n"))
     shares = slots.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("day")))
     distinct_items = slots.groupBy("day").agg(F.count(F.lit(1)).alias("distinct_items"))
     prev = shares.select(F.date_add("day", 1).alias("day"), "code", F.col("share").alias("prev_share"))

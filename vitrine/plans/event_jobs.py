@@ -12,23 +12,22 @@ from vitrine.sources.datasets import CSV_WRITE_OPTIONS, publish, publish_parquet
 from vitrine.sources.tables import Source, Tables
 
 
-# Decoded columns the window metrics and rankings read.
-METRIC_INPUT = ["event_ts", "event_type", "product_code", "arrival_ts", "partition", "offset"]
+def decoded_events(spark: SparkSession, source: Source) -> DataFrame:
+    """Accepted topic records with all decoded fields."""
+    return D.accepted(D.decode_messages(Tables(spark, source).topic_messages))
 
 
-def decoded_events(spark: SparkSession, source: Source, columns: list[str] | None = None) -> DataFrame:
-    """Accepted topic records with all decoded fields.
+def minute_counts(spark: SparkSession, source: Source, time_col: str = "event_ts") -> DataFrame:
+    """Events per minute, type and viewed product.
 
-    With ``columns``, only those columns are kept and materialised once in the
-    shared folder: JSON decoding is the costly step, and reports that read the
-    events in several branches (totals, rankings, the window grid) would
-    otherwise decode every record once per branch.
+    A source with a table ``minute_counts``, as ``stream_jobs.run_minute_counts`` keeps it,
+    gives its rows. Otherwise the topic is decoded and counted once, and the counts are stored
+    for the branches of a report.
     """
-    decoded = D.accepted(D.decode_messages(Tables(spark, source).topic_messages))
-    if columns is None:
-        return decoded
+    if not isinstance(source, str) and "minute_counts" in source and time_col == "event_ts":
+        return source["minute_counts"]
     shared_dir(spark)
-    return decoded.select(*columns).checkpoint(eager=True)
+    return M.minute_counts(decoded_events(spark, source), time_col).checkpoint(eager=True)
 
 
 def message_decode(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,39 +70,39 @@ def _write_metrics_csv(spark: SparkSession, metrics: DataFrame, name: str,
 
 def shop_window_metrics(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Per-minute metrics by event time, saved as one CSV."""
-    return _write_metrics_csv(spark, M.window_metrics(decoded_events(spark, source, METRIC_INPUT)),
+    return _write_metrics_csv(spark, M.window_metrics(minute_counts(spark, source)),
                               "shop_window_metrics", out_dir)
 
 
 def shop_hourly_metrics(spark: SparkSession, source: Source) -> DataFrame:
-    return M.window_metrics(decoded_events(spark, source, METRIC_INPUT), step_seconds=M.HOUR).select(
+    return M.window_metrics(minute_counts(spark, source), step_seconds=M.HOUR).select(
         *M.METRIC_COLUMNS)
 
 
 def shop_arrival_window_metrics(spark: SparkSession, source: Source) -> DataFrame:
-    return M.window_metrics(decoded_events(spark, source, METRIC_INPUT), time_col="arrival_ts").select(
+    return M.window_metrics(minute_counts(spark, source, "arrival_ts")).select(
         *M.METRIC_COLUMNS)
 
 
 def event_type_minute_counts(spark: SparkSession, source: Source) -> DataFrame:
-    return M.event_type_minute_counts(decoded_events(spark, source))
+    return M.event_type_minute_counts(minute_counts(spark, source))
 
 
 def product_minute_views(spark: SparkSession, source: Source) -> DataFrame:
-    return M.product_window_views(decoded_events(spark, source))
+    return M.product_window_views(minute_counts(spark, source))
 
 
 def window_top_products(spark: SparkSession, source: Source) -> DataFrame:
-    return M.window_top_products(decoded_events(spark, source))
+    return M.window_top_products(minute_counts(spark, source))
 
 
 def event_type_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    return M.event_type_ranking(decoded_events(spark, source))
+    return M.event_type_ranking(minute_counts(spark, source))
 
 
 def shop_window_report(spark: SparkSession, source: Source) -> DataFrame:
-    return M.window_report(decoded_events(spark, source, METRIC_INPUT))
+    return M.window_report(minute_counts(spark, source))
 
 
 def weekly_top_products(spark: SparkSession, source: Source) -> DataFrame:
-    return M.weekly_top_products(decoded_events(spark, source, METRIC_INPUT))
+    return M.weekly_top_products(minute_counts(spark, source))

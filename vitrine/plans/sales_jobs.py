@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import sales as S
 from vitrine.plans.event_jobs import decoded_events
+from vitrine.session import shared_dir
 from vitrine.sources.tables import Source, Tables
 
 
@@ -25,5 +26,6 @@ def hourly_purchases_by_country(spark: SparkSession, source: Source) -> DataFram
 
 
 def regional_demand_rising(spark: SparkSession, source: Source) -> DataFrame:
-    events = decoded_events(spark, source, ["event_ts", "event_type", "customer_id"])
-    return S.rising_runs(S.hourly_purchases_by_country(events, Tables(spark, source).shop_customers))
+    shared_dir(spark)
+    # Stored, as the runs read the hourly counts more than once.
+    return S.rising_runs(hourly_purchases_by_country(spark, source).checkpoint(eager=True))
