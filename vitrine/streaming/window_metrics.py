@@ -1,17 +1,17 @@
 """Continuous window metrics from the topic.
 
 Decode → watermark on event time → aggregate by ``(window, viewed product or
-null)`` → aggregate by window, both in append mode, so each window is emitted
-exactly once, after the watermark passes its end. The second aggregation
-holds at most one entry per product viewed in an open window, which is
-bounded by the catalog rather than by traffic. The file sink's commit log
-makes the output exactly-once across restarts; minutes without records are
-filled in when the output is read.
+null)`` → by ``(window, group of products)`` → by window, all in append mode, so
+each window is emitted exactly once, after the watermark passes its end. Products
+are dealt to groups by hash. Each group passes on its top products only, so no
+state row lists all products of a window. The file sink's commit log makes the
+output exactly-once across restarts; minutes without records are filled in when
+the output is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,6 +22,8 @@ from vitrine.sources.datasets import CSV_WRITE_OPTIONS
 from vitrine.streaming.sources import drop_marker
 
 LATENESS = "6 hours"
+# A window's last state row holds the top products of so many groups.
+PRODUCT_GROUPS = 256
 METRICS_SCHEMA = ("window_start string, window_end string, total_events bigint, "
                   "product_view bigint, add_to_cart bigint, purchase bigint, "
                   "top_product string, top_5_products string")
@@ -57,13 +59,20 @@ def window_metrics_stream(records: DataFrame, step_seconds: int = MINUTE_SECONDS
                   F.count_if(F.col("event_type") == "add_to_cart").alias("add_to_cart"),
                   F.count_if(F.col("event_type") == "purchase").alias("purchase"),
                   F.min(M.topic_order()).alias("first_seen")))
-    ranked_entry = F.when(F.col("view_code").isNotNull(), F.struct(
+    entry = F.when(F.col("view_code").isNotNull(), F.struct(
         (-F.col("events")).alias("neg"), F.col("first_seen"), F.col("view_code").alias("code"),
         F.col("events").alias("views")))
-    per_window = stage.groupBy("w").agg(
-        F.sum("events").alias("total_events"), F.sum("product_view").alias("product_view"),
-        F.sum("add_to_cart").alias("add_to_cart"), F.sum("purchase").alias("purchase"),
-        F.slice(F.sort_array(F.collect_list(ranked_entry)), 1, top_n).alias("top"))
+
+    def totals() -> list[Column]:
+        return [F.sum(c).alias(c) for c in ("events", "product_view", "add_to_cart", "purchase")]
+
+    def best(entries: Column) -> Column:
+        return F.slice(F.sort_array(entries), 1, top_n).alias("top")
+
+    group = F.pmod(F.xxhash64("view_code"), F.lit(PRODUCT_GROUPS)).alias("product_group")
+    per_group = stage.groupBy("w", group).agg(*totals(), best(F.collect_list(entry)))
+    per_window = per_group.groupBy("w").agg(*totals(), best(F.flatten(F.collect_list("top")))).withColumnRenamed(
+        "events", "total_events")
     start = F.col("w.start")
     return per_window.select(
         utc_format(start, M.LABEL_PATTERN).alias("window_start"),
