@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import assert_same, data_dir, duck
 from vitrine.operators import decode as D
