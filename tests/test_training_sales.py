@@ -87,3 +87,21 @@ def test_training_output_has_one_folder_per_customer(spark, tmp_path):
     assert folders == customers
     back = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_folders_hold_all_rows_of_busy_and_quiet_customers(spark, tmp_path):
+    from vitrine.sources.datasets import latest_version, publish_folders
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, out = spark.conf.get(batch), str(tmp_path / "folders")
+    rows = spark.range(3000).select(F.when(F.col("id") < 1000, -7).otherwise(F.col("id")).alias("customer"),
+                                    F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("text"))
+    spark.conf.set(batch, "64")
+    try:
+        publish_folders(rows, out, "customer")
+    finally:
+        spark.conf.set(batch, before)
+    path = latest_version(spark, out)
+    back = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+    files = [p for p in __import__("pathlib").Path(path.replace("file:", "")).glob("customer=*/*")]
+    assert len({p.parent for p in files}) == 2001 and all(p.name.startswith("part-") for p in files)

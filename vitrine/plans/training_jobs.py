@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import training as TR
 from vitrine.session import shared_dir
-from vitrine.sources.datasets import publish_parquet
+from vitrine.sources.datasets import publish_folders, publish_parquet
 from vitrine.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
@@ -40,8 +40,7 @@ def training_set_etl(spark: SparkSession, source: Source, out_dir: str | None =
     # Joined once, for the partitioned files and the returned rows: reading back one folder
     # per customer takes longer than writing them.
     train = train.checkpoint(eager=True)
-    path = publish_parquet(TR.for_partitioned_write(train, "customerNumber"), out,
-                           partition_by=["customerNumber"])
+    path = publish_folders(train, out, "customerNumber")
     log.info("training set written to %s; rows in: ratings=%s products=%s customers=%s; "
              "rows out: %s; schema: %s", path, r_obs.get.get("rows"), p_obs.get.get("rows"),
              c_obs.get.get("rows"), o_obs.get.get("rows"), train.schema.simpleString())
