@@ -208,3 +208,15 @@ def test_stored_lists_are_searched_once(spark, tmp_path, monkeypatch):
     assert searched == [[1, 2], [3]]
     table = vectors.withColumnRenamed("vec", "embedding")
     assert NL.fingerprint(table) == NL.fingerprint(table.repartition(3)) != NL.fingerprint(table.where("id > 0"))
+
+
+def test_shortlisted_neighbours_equal_a_full_sort():
+    random = np.random.default_rng(3)
+    for rows, dims, k in ((3000, 8, 5), (400, 3, 5), (20, 3, 50)):
+        items = np.round(random.normal(size=(rows, dims)), 0 if dims == 3 else 9)  # whole numbers give many ties
+        items, asked = items[items.any(axis=1)], random.normal(size=(30, dims))
+        distance = N.cosine_distances(asked, items)
+        order = np.argsort(distance, axis=1, kind="stable")[:, :k]
+        query, found, exact = N.nearest_rows(asked, items, k)
+        assert (query == np.repeat(np.arange(30), order.shape[1])).all() and (found == order.ravel()).all()
+        assert np.allclose(exact, np.take_along_axis(distance, order, axis=1).ravel(), atol=1e-12)
