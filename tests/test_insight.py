@@ -171,3 +171,10 @@ def test_customers_without_a_country_are_encoded(spark):
     got = {r.customerNumber: r for r in FE.customer_features(customers).collect()}
     assert {k: r.country_index for k, r in got.items()} == {1: 1, 2: 0, 3: 0}
     assert got[3].country_onehot == [1.0, 0.0] and got[3].credit_limit_scaled is None
+
+
+def test_checkouts_look_further_where_all_near_items_are_bought(spark, monkeypatch):
+    events = [("purchase", "E", 1), ("purchase", "B", 1), ("add_to_cart", "A", 2), ("checkout_started", None, 3)]
+    monkeypatch.setattr(C, "LIST_ITEMS", 1)
+    monkeypatch.setattr(C, "LONGER", 2)
+    assert _checkout(spark, events) == {3: ["C"]}
