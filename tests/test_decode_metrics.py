@@ -107,3 +107,11 @@ def test_profile_limit_accepts_both_spellings(spark):
               b'{"customer_number": 5, "city": "Nantes", "credit_limit": "21000", "browse_history": []}']
     rows = D.decode_messages(_records(spark, values)).orderBy("offset").collect()
     assert [r["credit_limit"] for r in rows] == [21000.0, 21000.0, None]
+
+
+def test_filters_on_decoded_fields_do_not_parse_again(spark):
+    rows = D.accepted(D.decode_messages(_records(spark, [b'{"event_time": "2026-05-01T00:00:00Z"}'])))
+    late = rows.where("event_ts_parsed IS NOT NULL AND shape = 'shop'").select("event_ts", "event_type")
+    plan = late._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2  # once for every record, once for those that might hold more than one value
+    assert late.count() == 1

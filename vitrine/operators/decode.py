@@ -47,14 +47,23 @@ def _history_codes(doc: Column) -> Column:
     return F.transform(entries, lambda e: J.string_field(e, "product_code"))
 
 
-def _one_value(text: Column) -> Column:
+def _once(value: Column) -> Column:
+    """``value``, which filters read as it is instead of computing it themselves.
+
+    Filters move below the projections they follow and take the expressions along, so a
+    condition on parsed fields would parse each record many times. They stay above a
+    projection that is non-deterministic, as ``spark_partition_id()`` is.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)
+
+
+def _one_value(text: Column, wrapped: Column) -> Column:
     """The JSON value that ``text`` holds; null if it holds none, several, or anything after it.
 
-    The parser ignores what follows a complete value, so the text is parsed inside brackets
-    and must leave them whole. Only a text that could close them itself is parsed again,
-    inside braces.
+    The parser ignores what follows a complete value, so ``wrapped`` is the text parsed inside
+    brackets, which it must leave whole. Only a text that could close them itself is parsed
+    again, inside braces.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     closes = text.rlike(r"\}\s*\]") & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
     several = F.variant_get(wrapped, "$[1]", "variant").isNotNull()
     return F.when(~(several | closes), F.variant_get(wrapped, "$[0]", "variant"))
@@ -68,25 +77,21 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     # Of a repeated key the last value counts.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = F.col("value").cast("string")
+    place = ["topic", "partition", "offset", "arrival_ts", "key_text"]
+    text, doc = F.col("_text"), F.col("doc")
     utf8 = F.is_valid_utf8(text)
-    doc = F.when(utf8, _one_value(text))
-    step = messages.select(
+    parsed = messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"),
-        F.col("key").cast("string").alias("key_text"),
-        F.col("value").isNull().alias("_null"), utf8.alias("_utf8"), doc.alias("doc"),
-    )
-    doc = F.col("doc")
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
-    reason = (F.when(F.col("_null"), "null_value")
-              .when(~F.col("_utf8"), "invalid_utf8")
+        F.col("key").cast("string").alias("key_text"), F.col("value").cast("string").alias("_text"),
+    ).withColumn("_wrapped", F.when(utf8, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))))
+    step = parsed.select(*place, "_text", _once(_one_value(text, F.col("_wrapped"))).alias("doc"))
+    reason = (F.when(text.isNull(), "null_value")
+              .when(~utf8, "invalid_utf8")
               .when(doc.isNull(), "invalid_json")
-              .when(~is_object, "not_object"))
-    event_time = J.string_field(doc, "event_time")
-    decoded = step.select(
-        "topic", "partition", "offset", "arrival_ts", "key_text",
-        reason.alias("reject_reason"),
-        F.when(reason.isNull(), doc).alias("doc"),
+              .when(~F.ltrim(text, F.lit(" \t\n\r")).startswith("{"), "not_object"))
+    checked = step.select(*place, "doc", _once(reason).alias("reject_reason"))
+    decoded = checked.select(
+        *place, "reject_reason", F.when(F.col("reject_reason").isNull(), doc).alias("doc"),
     ).select(
         "*",
         F.when(J.raw(doc, "customer_number").isNotNull() | J.raw(doc, "browse_history").isNotNull(),
@@ -96,14 +101,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.coalesce(J.integer_field(doc, "customer_id"),
                    J.integer_field(doc, "customer_number")).alias("customer_id"),
         J.string_field(doc, "product_code").alias("product_code"),
-        event_time.alias("event_time"),
-        parse_iso_utc(event_time).alias("event_ts_parsed"),
+        _once(J.string_field(doc, "event_time")).alias("event_time"),
         J.string_field(doc, "city").alias("city"),
         J.string_field(doc, "country").alias("country"),
         # ``creditlimit`` is an accepted spelling of the profile's limit.
         F.coalesce(J.number_field(doc, "credit_limit"), J.number_field(doc, "creditlimit")).alias("credit_limit"),
         _history_codes(doc).alias("history_codes"),
-    )
+    ).withColumn("event_ts_parsed", _once(parse_iso_utc(F.col("event_time"))))
     return decoded.withColumn(
         "event_ts", F.coalesce(F.col("event_ts_parsed"), F.col("arrival_ts")))
 
