@@ -57,6 +57,25 @@ def test_both_models_learn_quality(spark):
     assert kept.columns == docs.columns and 280 < kept.count() < 320
 
 
+def test_preferences_are_learned_from_all_labels(spark):
+    docs, labels, good = documents(spark, 60)
+    counts = text_statistics.count_texts(docs).localCheckpoint()
+    number = sum(good.values())
+    rows = counts.join(labels, "doc_id")
+    pairs = preference._preferences(rows, number, 60 - number).collect()
+    assert len(pairs) == max(number, 60 - number)
+    # Made-up documents differ in their letters, so all rows of counts with one label are found in the pairs.
+    for side, quality in (("better", 1), ("worse", 0)):
+        want = {tuple(r[c] for c in text_statistics.COUNTS) for r in rows.where(f"quality = {quality}").collect()}
+        assert {tuple(r[f"{side}_{c}"] for c in text_statistics.COUNTS) for r in pairs} == want
+    # Over 20,000 labels: the few bad documents among them count, wherever they stand.
+    many = counts.where("doc_id = 1").crossJoin(spark.range(30_000).withColumnRenamed("id", "n"))
+    many = many.withColumn("doc_id", many.n + 1_000).drop("n").unionByName(counts.where("doc_id = 4"))
+    ranking = preference.learn(many, many.selectExpr("doc_id", "int(doc_id > 4) AS quality"))
+    x = [text_statistics.features(np.array([counts.where(f"doc_id = {i}").first()[1:]])) for i in (1, 4)]
+    assert ranking.scores(x[0])[0] > preference.CUT_SCORE > ranking.scores(x[1])[0]
+
+
 def test_trees_are_monotonic_and_their_arrays_match_a_walk(spark):
     docs, labels, _ = documents(spark)
     x, good = labelled_features(docs, labels)
