@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same, data_dir, duck
 from vitrine.operators import decode as D
 from vitrine.operators import metrics as M
+from vitrine.operators import monitoring as MO
 from vitrine.operators import quality as Q
 from vitrine.plans import event_jobs as EJ
 from vitrine.sources.tables import TOPIC_MESSAGES
@@ -115,3 +116,13 @@ def test_filters_on_decoded_fields_do_not_parse_again(spark):
     plan = late._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 2  # once for every record, once for those that might hold more than one value
     assert late.count() == 1
+
+
+def test_catalog_misses_decode_the_topic_once(spark):
+    events = D.accepted(D.decode_messages(_records(spark, [
+        b'{"product_code": "A"}', b'{"product_code": ""}', b'{"product_code": "known"}',
+        b'{"product_code": "B", "browse_history": [{"product_code": "A"}, {"product_code": "A"}, {}]}'])))
+    missing = MO.catalog_misses(events, spark.createDataFrame([("known",)], "productCode string"),
+                                spark.createDataFrame([("A",)], "id string"))
+    assert {tuple(r) for r in missing.collect()} == {("shop_event", "A", 1), ("browse_history", "A", 2), ("item_vector", "A", 1)}
+    assert missing._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2

@@ -92,13 +92,13 @@ def multi_seed_recommendations(enriched_codes: DataFrame, items: DataFrame, k: i
 
 def catalog_misses(accepted: DataFrame, products: DataFrame, items: DataFrame) -> DataFrame:
     """Codes seen in shop events, browse histories or vector ids that no product has."""
-    shop = (accepted.where((F.col("shape") == "shop") & F.col("product_code").isNotNull()
-                           & (F.col("product_code") != ""))
-            .select(F.lit("shop_event").alias("source"), F.col("product_code").alias("code")))
-    hist = accepted.select(F.lit("browse_history").alias("source"),
-                           F.explode(valid_codes(F.col("history_codes"))).alias("code"))
+    shop = F.when(F.col("shape") == "shop", valid_codes(F.array("product_code")))
+    # Both lists of an event together, so that the topic is decoded once.
+    lists = [F.struct(F.lit(source).alias("source"), codes.alias("codes"))
+             for source, codes in (("shop_event", shop), ("browse_history", valid_codes(F.col("history_codes"))))]
+    events = accepted.select(F.inline(F.array(*lists))).select("source", F.explode("codes").alias("code"))
     vec = items.select(F.lit("item_vector").alias("source"), F.col("id").alias("code"))
-    seen = (shop.unionByName(hist).unionByName(vec)
+    seen = (events.unionByName(vec)
             .groupBy("source", "code").agg(F.count(F.lit(1)).alias("occurrences")))
     codes = products.select(F.col("productCode").alias("code"))
     return seen.join(codes, "code", "left_anti").select("source", "code", "occurrences")
