@@ -220,3 +220,18 @@ def test_shortlisted_neighbours_equal_a_full_sort():
         query, found, exact = N.nearest_rows(asked, items, k)
         assert (query == np.repeat(np.arange(30), order.shape[1])).all() and (found == order.ravel()).all()
         assert np.allclose(exact, np.take_along_axis(distance, order, axis=1).ravel(), atol=1e-12)
+
+
+def test_number_of_blocks_stays_bounded():
+    for rows in (10, 20_000, 300_000, 4_000_000):
+        size = N.block_size(rows, N.DEFAULT_BLOCK_ROWS)
+        assert N.DEFAULT_BLOCK_ROWS <= size <= N.LARGEST_BLOCK and -(-rows // size) <= N.MOST_BLOCKS
+    assert N.block_size(10 ** 9, N.DEFAULT_BLOCK_ROWS) == N.LARGEST_BLOCK
+    assert N.block_size(10 ** 9, 100, k=50) * 50 <= N.MOST_FOUND
+
+
+def test_equal_items_all_tie():
+    items = np.ones((3000, 4))
+    query, found, distance = N.nearest_rows(np.ones((70, 4)), items, 5)
+    assert (query == np.repeat(np.arange(70), 5)).all() and (found == np.tile(np.arange(5), 70)).all()
+    assert not distance.any()
