@@ -126,3 +126,17 @@ def test_catalog_misses_decode_the_topic_once(spark):
                                 spark.createDataFrame([("A",)], "id string"))
     assert {tuple(r) for r in missing.collect()} == {("shop_event", "A", 1), ("browse_history", "A", 2), ("item_vector", "A", 1)}
     assert missing._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2
+
+
+def test_texts_of_all_fields_are_read_in_one_pass(spark):
+    # Made-up records: escapes, a repeated key, and values of other types than declared.
+    values = [b'{"event_id": "caf\\u00e9 \\"a\\"", "event_type": "purchase", "product_code": "A", "product_code": "B",'
+              b' "customer_id": "007"}',
+              b'{"event_id": 5, "event_type": null, "product_code": ["A"], "customer_id": 7.0, "customer_number": -8}']
+    decoded = D.accepted(D.decode_messages(_records(spark, values))).select(
+        "event_id", "event_type", "product_code", "customer_id")
+    assert [tuple(r) for r in decoded.collect()] == [
+        ('caf\u00e9 "a"', "purchase", "B", 7), (None, "unknown", None, -8)]
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+    assert "StringType, " not in plan  # no text is taken out of a variant

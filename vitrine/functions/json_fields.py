@@ -42,14 +42,17 @@ def string_field(doc: Column, name: str) -> Column:
     return F.when(kind(doc, name) == "STRING", F.variant_get(doc, path(name), "string"))
 
 
-def integer_field(doc: Column, name: str) -> Column:
-    """The field when it is a JSON integer in 64-bit range or a string of digits, else null."""
-    t = kind(doc, name)
-    as_text = F.variant_get(doc, path(name), "string")
-    return (F.when(t.isin(*INTEGER_TYPES), F.variant_get(doc, path(name), "bigint"))
-            .when((t == "STRING") & as_text.rlike(DIGITS), as_text.try_cast("bigint")))
+def string_value(value: Column, text: Column) -> Column:
+    """``text``, the text of the variant ``value``, when that is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", text)
 
 
-def number_field(doc: Column, name: str) -> Column:
-    """The field as a double when it is a JSON number, else null."""
-    return F.when(is_number_type(kind(doc, name)), F.variant_get(doc, path(name), "double"))
+def integer_value(value: Column, text: Column) -> Column:
+    """``value``, whose text is ``text``, when it is a JSON integer in 64-bit range or a string of digits, else null."""
+    t = F.schema_of_variant(value)
+    return F.when(t.isin(*INTEGER_TYPES) | ((t == "STRING") & text.rlike(DIGITS)), text.try_cast("bigint"))
+
+
+def number_value(value: Column) -> Column:
+    """The variant as a double when it is a JSON number, else null."""
+    return F.when(is_number_type(F.schema_of_variant(value)), F.variant_get(value, "$", "double"))

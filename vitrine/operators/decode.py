@@ -38,12 +38,18 @@ DECODED_COLUMNS = [
 HISTORY_CODES = T.ArrayType(T.StringType())
 
 
-def _history_codes(doc: Column) -> Column:
+# Fields read as text in one pass, and further ones that are read by their JSON type.
+TEXT_FIELDS = ("event_id", "event_type", "product_code", "event_time", "city", "country", "customer_id",
+               "customer_number")
+TYPED_FIELDS = ("credit_limit", "creditlimit", "browse_history")
+
+
+def _history_codes(history: Column) -> Column:
     """``browse_history`` entries' ``product_code`` when it is a string, else null per entry.
 
     Null when the history is missing, JSON null or not an array.
     """
-    entries = F.try_variant_get(doc, J.path("browse_history"), "array<variant>")
+    entries = F.try_variant_get(history, "$", "array<variant>")
     return F.transform(entries, lambda e: J.string_field(e, "product_code"))
 
 
@@ -57,8 +63,8 @@ def _once(value: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, value)
 
 
-def _one_value(text: Column, wrapped: Column) -> Column:
-    """The JSON value that ``text`` holds; null if it holds none, several, or anything after it.
+def _is_one_value(text: Column, wrapped: Column) -> Column:
+    """Whether ``text`` holds one JSON value at most, with nothing after it.
 
     The parser ignores what follows a complete value, so ``wrapped`` is the text parsed inside
     brackets, which it must leave whole. Only a text that could close them itself is parsed
@@ -66,7 +72,7 @@ def _one_value(text: Column, wrapped: Column) -> Column:
     """
     closes = text.rlike(r"\}\s*\]") & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
     several = F.variant_get(wrapped, "$[1]", "variant").isNotNull()
-    return F.when(~(several | closes), F.variant_get(wrapped, "$[0]", "variant"))
+    return wrapped.isNotNull() & ~(several | closes)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -74,39 +80,59 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     Extra columns beyond ``DECODED_COLUMNS``: ``key`` text, ``doc`` (the parsed
     variant), activity profile fields and ``history_codes``.
+
+    Taking a text out of a variant costs more than parsing a short record, so the texts of all
+    fields are read together and the variants only tell their types.
     """
     # Of a repeated key the last value counts.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The JVM never compiles methods of over 8,000 bytes: such steps run faster without whole-stage code.
+    messages.sparkSession.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     place = ["topic", "partition", "offset", "arrival_ts", "key_text"]
-    text, doc = F.col("_text"), F.col("doc")
+    text, wrapped = F.col("_text"), F.col("_wrapped")
     utf8 = F.is_valid_utf8(text)
+    value = F.variant_get(wrapped, "$[0]", "variant")
     parsed = messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"),
         F.col("key").cast("string").alias("key_text"), F.col("value").cast("string").alias("_text"),
-    ).withColumn("_wrapped", F.when(utf8, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))))
-    step = parsed.select(*place, "_text", _once(_one_value(text, F.col("_wrapped"))).alias("doc"))
+    ).withColumn("_wrapped", _once(F.when(utf8, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))))
+    is_object = F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
     reason = (F.when(text.isNull(), "null_value")
               .when(~utf8, "invalid_utf8")
-              .when(doc.isNull(), "invalid_json")
-              .when(~F.ltrim(text, F.lit(" \t\n\r")).startswith("{"), "not_object"))
-    checked = step.select(*place, "doc", _once(reason).alias("reject_reason"))
-    decoded = checked.select(
-        *place, "reject_reason", F.when(F.col("reject_reason").isNull(), doc).alias("doc"),
-    ).select(
-        "*",
-        F.when(J.raw(doc, "customer_number").isNotNull() | J.raw(doc, "browse_history").isNotNull(),
+              .when(~_is_one_value(text, wrapped), "invalid_json")
+              .when(~is_object, F.when(value.isNull(), "invalid_json").otherwise("not_object")))
+    checked = parsed.select(*place, "_text", "_wrapped", _once(reason).alias("reject_reason"))
+    good = F.col("reject_reason").isNull()
+    types = ", ".join(f"{name}: variant" for name in TEXT_FIELDS + TYPED_FIELDS)
+    texts = ", ".join(f"{name} string" for name in TEXT_FIELDS)
+    read = checked.select(
+        *place, "reject_reason", F.when(good, value).alias("doc"),
+        _once(F.when(good, F.try_variant_get(wrapped, "$[0]", f"struct<{types}>"))).alias("_fields"),
+        _once(F.when(good, F.from_json(text, texts))).alias("_texts"))
+
+    def field(name: str) -> Column:
+        return F.col("_fields")[name]
+
+    def string(name: str) -> Column:
+        return J.string_value(field(name), F.col("_texts")[name])
+
+    def integer(name: str) -> Column:
+        return J.integer_value(field(name), F.col("_texts")[name])
+
+    decoded = read.select(
+        *place, "reject_reason", "doc",
+        F.when(field("customer_number").isNotNull() | field("browse_history").isNotNull(),
                "activity").otherwise("shop").alias("shape"),
-        J.string_field(doc, "event_id").alias("event_id"),
-        F.coalesce(J.string_field(doc, "event_type"), F.lit("unknown")).alias("event_type"),
-        F.coalesce(J.integer_field(doc, "customer_id"),
-                   J.integer_field(doc, "customer_number")).alias("customer_id"),
-        J.string_field(doc, "product_code").alias("product_code"),
-        _once(J.string_field(doc, "event_time")).alias("event_time"),
-        J.string_field(doc, "city").alias("city"),
-        J.string_field(doc, "country").alias("country"),
+        string("event_id").alias("event_id"),
+        F.coalesce(string("event_type"), F.lit("unknown")).alias("event_type"),
+        F.coalesce(integer("customer_id"), integer("customer_number")).alias("customer_id"),
+        string("product_code").alias("product_code"),
+        _once(string("event_time")).alias("event_time"),
+        string("city").alias("city"),
+        string("country").alias("country"),
         # ``creditlimit`` is an accepted spelling of the profile's limit.
-        F.coalesce(J.number_field(doc, "credit_limit"), J.number_field(doc, "creditlimit")).alias("credit_limit"),
-        _history_codes(doc).alias("history_codes"),
+        F.coalesce(J.number_value(field("credit_limit")), J.number_value(field("creditlimit"))).alias("credit_limit"),
+        _history_codes(field("browse_history")).alias("history_codes"),
     ).withColumn("event_ts_parsed", _once(parse_iso_utc(F.col("event_time"))))
     return decoded.withColumn(
         "event_ts", F.coalesce(F.col("event_ts_parsed"), F.col("arrival_ts")))
